@@ -75,7 +75,7 @@ def date_from_epoch_ms(ms: ColumnOrName) -> Column:
 def parse_yyyymmdd(text: ColumnOrName) -> Column:
     """Date from exactly eight digits forming a real ``yyyyMMdd`` date; NULL otherwise."""
     text = _col(text)
-    parsed = F.try_to_date(text, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(text, "yyyyMMdd")
     return F.when(text.rlike(r"^[0-9]{8}$"), parsed)
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from ordermill.session import shared_dir
+
 BUCKET = "_bucket"
 
 
@@ -54,6 +56,7 @@ def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str],
                keep: str = "max", buckets: int = 64) -> None:
     """Upsert ``batch`` into the state table at ``path``, keeping the best row per key."""
+    shared_dir(spark)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     best = pick_per_key(batch, keys, order, keep).withColumn(BUCKET, bucket)
     if _exists(spark, path):
@@ -64,3 +67,26 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[
         best = best.checkpoint(eager=True)
     (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(path))
+
+
+def merge_columns_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
+                       rules: dict[str, str], buckets: int = 64) -> None:
+    """Upsert per-key aggregates: each column of ``rules`` merges by ``max`` or ``min``.
+
+    Both are idempotent, so replaying a batch leaves the table unchanged.
+    """
+    fns = {"max": F.max, "min": F.min}
+
+    def combine(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*[fns[how](c).alias(c) for c, how in rules.items()])
+
+    shared_dir(spark)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    best = combine(batch).withColumn(BUCKET, bucket)
+    if _exists(spark, path):
+        touched = best.select(BUCKET).distinct()
+        current = spark.read.parquet(path).join(touched, BUCKET, "left_semi").select(best.columns)
+        best = combine(current.unionByName(best).drop(BUCKET)).withColumn(BUCKET, bucket)
+        best = best.checkpoint(eager=True)
+    (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))

@@ -231,7 +231,7 @@ def sample_order_lines_by_mode(spark: SparkSession, source, fraction: float = 0.
     and takes close to the requested fraction of every mode (NULL mode included).
     """
     lines = tables_of(spark, source).order_line
-    u = (F.xxhash64(F.lit(seed), *lines.columns) & F.lit(0x7FFFFFFF)) / F.lit(float(0x7FFFFFFF))
+    u = F.pmod(F.xxhash64(F.lit(seed), *lines.columns), F.lit(1_000_000)) / F.lit(1_000_000.0)
     rate = F.lit(float(fraction))
     for mode, f in (fractions or {}).items():
         rate = F.when(F.col("l_shipmode") == mode, F.lit(float(f))).otherwise(rate)
