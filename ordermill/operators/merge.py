@@ -45,8 +45,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_state(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The stored state without its bucket column; empty when nothing was merged yet."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     full = StructType(list(schema.fields)).add(BUCKET, IntegerType())

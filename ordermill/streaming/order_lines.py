@@ -6,14 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill.functions import net_price
 from ordermill.operators.merge import merge_into, read_state
 from ordermill.schemas import DDL
 from ordermill.streaming.runner import file_stream, run_available
 
-RESULT_SCHEMA = StructType.fromDDL("l_shipdate DATE, lines BIGINT, revenue DECIMAL(38,4), batch_id BIGINT")
+RESULT_SCHEMA = "l_shipdate DATE, lines BIGINT, revenue DECIMAL(38,4), batch_id BIGINT"
 
 
 def daily_revenue(spark: SparkSession, landing: str, state: str, checkpoint: str,

@@ -6,14 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill.operators.merge import merge_columns_into, read_state
 from ordermill.schemas import DDL
 from ordermill.sources.weather import split_valid
 from ordermill.streaming.runner import file_stream, run_available, write_batch_partition
 
-RESULT_SCHEMA = StructType.fromDDL("station_id STRING, obs_date DATE, tmax INT, tmin INT")
+RESULT_SCHEMA = "station_id STRING, obs_date DATE, tmax INT, tmin INT"
 
 
 def daily_extremes(spark: SparkSession, landing: str, state: str, quarantine: str, checkpoint: str,
