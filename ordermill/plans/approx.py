@@ -1,7 +1,7 @@
 """Cheap estimates for very large tables: quantiles, heavy hitters and distinct counts.
 
-Each estimate is a single aggregation whose per-task state has a fixed size
-(quantile summaries, HyperLogLog++ registers), combined map-side, so the cost
+Each estimate is a single aggregation whose per-task state is bounded
+(quantile summaries, HyperLogLog sketches), combined map-side, so the cost
 does not grow with group sizes and hot groups stay cheap.
 """
 
@@ -41,8 +41,15 @@ def heavy_hitter_parts(spark: SparkSession, source, share: float = 0.01) -> Data
     return counts.where(F.col("lines") >= total * F.lit(share))
 
 
-def part_month_distincts(spark: SparkSession, source, rsd: float = 0.01) -> DataFrame:
-    """The part-month mart's distinct counts estimated with HyperLogLog++; ``order_count`` exact."""
+def part_month_distincts(spark: SparkSession, source, lg_config_k: int = 12) -> DataFrame:
+    """The part-month mart's distinct counts estimated with HyperLogLog sketches; ``order_count`` exact.
+
+    The sketches (Apache DataSketches HLL, relative error about
+    ``1.04 / sqrt(2 ** lg_config_k)``, 1.6% by default) start as short lists and
+    grow only with a group's cardinality, so the many small part-month groups
+    stay cheap and are counted almost exactly, while large groups never hold
+    more than ``2 ** lg_config_k`` registers per task.
+    """
     t = tables_of(spark, source)
     lines = (
         t.order_line.select("l_orderkey", "l_partkey", "l_suppkey")
@@ -55,9 +62,12 @@ def part_month_distincts(spark: SparkSession, source, rsd: float = 0.01) -> Data
         .join(t.seller.select("s_suppkey", F.col("s_name").alias("supplier_name")),
               F.col("l_suppkey") == F.col("s_suppkey"), "left")
     )
+    def estimate(c: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)), F.lit(0)).cast("bigint")
+
     return lines.groupBy(F.month("o_orderdate").alias("month"), "part_name").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.approx_count_distinct("o_orderkey", rsd).alias("unique_orders"),
-        F.approx_count_distinct("customer_name", rsd).alias("unique_customers"),
-        F.approx_count_distinct("supplier_name", rsd).alias("unique_suppliers"),
+        estimate("o_orderkey").alias("unique_orders"),
+        estimate("customer_name").alias("unique_customers"),
+        estimate("supplier_name").alias("unique_suppliers"),
     )
