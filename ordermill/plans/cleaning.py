@@ -166,3 +166,75 @@ def purchase_quality_gate(spark: SparkSession, source, report_dir: str | None =
     if raise_on_fail:
         q.gate(report)
     return report
+
+
+def first_row_per_customer(spark: SparkSession, source) -> DataFrame:
+    """Each customer's first row of the export (lowest ``row_seq``)."""
+    return dedup_first_per_customer(load_purchases(spark, source))
+
+
+def distinct_purchase_rows(spark: SparkSession, source) -> DataFrame:
+    """One copy of each distinct purchase row, file position ignored."""
+    return dedup_whole_rows(load_purchases(spark, source)).select(PURCHASE_COLUMNS)
+
+
+def filled_purchases(spark: SparkSession, source) -> DataFrame:
+    """The export with missing ages and amounts replaced by 0."""
+    return fill_missing(load_purchases(spark, source))
+
+
+def purchases_within_bounds(spark: SparkSession, source) -> DataFrame:
+    """Zero-filled rows with age at most 100 and amount at most 1000 (no lower bound)."""
+    return drop_outliers(fill_missing(load_purchases(spark, source)))
+
+
+def split_customer_names(spark: SparkSession, source) -> DataFrame:
+    """Customer IDs with first and last names split from the full name."""
+    return split_name(load_purchases(spark, source)).select("row_seq", "Customer_ID", "First_Name", "Last_Name")
+
+
+def customer_id_uniqueness(spark: SparkSession, source) -> DataFrame:
+    """Uniqueness of ``Customer_ID`` over the raw export: rows, repeats, PASS/FAIL."""
+    return q.unique_report(load_purchases(spark, source), "purchase_log", ["Customer_ID"])
+
+
+def export_completeness(spark: SparkSession, source) -> DataFrame:
+    """Null counts for every column of the raw export; ``Customer_ID`` must be complete."""
+    return q.null_report(load_purchases(spark, source), "purchase_log", ["Customer_ID"])
+
+
+FIRST_ROW_PER_CUSTOMER_SQL = """
+SELECT * FROM purchase_log QUALIFY row_number() OVER (PARTITION BY Customer_ID ORDER BY row_seq) = 1
+"""
+DISTINCT_PURCHASE_ROWS_SQL = """
+SELECT DISTINCT Customer_ID, Customer_Name, Age, Gender, Purchase_Amount, Purchase_Date FROM purchase_log
+"""
+FILLED_PURCHASES_SQL = """
+SELECT * REPLACE (COALESCE(Age, 0) AS Age, COALESCE(Purchase_Amount, 0) AS Purchase_Amount) FROM purchase_log
+"""
+PURCHASES_WITHIN_BOUNDS_SQL = """
+SELECT * FROM (SELECT * REPLACE (COALESCE(Age, 0) AS Age, COALESCE(Purchase_Amount, 0) AS Purchase_Amount)
+               FROM purchase_log) WHERE Age <= 100 AND Purchase_Amount <= 1000
+"""
+SPLIT_CUSTOMER_NAMES_SQL = """
+SELECT row_seq, Customer_ID, split_part(Customer_Name, ' ', 1), split_part(Customer_Name, ' ', 2) FROM purchase_log
+"""
+TOTAL_BY_GENDER_SQL = """
+WITH c AS (SELECT * REPLACE (COALESCE(Age, 0) AS Age, COALESCE(Purchase_Amount, 0) AS Purchase_Amount)
+           FROM purchase_log QUALIFY row_number() OVER (PARTITION BY Customer_ID ORDER BY row_seq) = 1)
+SELECT Gender, SUM(Purchase_Amount) FROM c WHERE Age <= 100 AND Purchase_Amount <= 1000 GROUP BY Gender
+"""
+AVG_BY_AGE_GROUP_SQL = """
+WITH c AS (SELECT * REPLACE (COALESCE(Age, 0) AS Age, COALESCE(Purchase_Amount, 0) AS Purchase_Amount)
+           FROM purchase_log QUALIFY row_number() OVER (PARTITION BY Customer_ID ORDER BY row_seq) = 1)
+SELECT CASE WHEN Age BETWEEN 18 AND 30 THEN '18-30' WHEN Age BETWEEN 31 AND 40 THEN '31-40'
+            WHEN Age BETWEEN 41 AND 50 THEN '41-50' WHEN Age BETWEEN 51 AND 60 THEN '51-60'
+            WHEN Age BETWEEN 61 AND 70 THEN '61-70' ELSE 'Other' END AS Age_Group, AVG(Purchase_Amount)
+FROM c WHERE Age <= 100 AND Purchase_Amount <= 1000 GROUP BY 1
+"""
+GENDER_BINARY_SQL = """
+WITH c AS (SELECT * REPLACE (COALESCE(Age, 0) AS Age, COALESCE(Purchase_Amount, 0) AS Purchase_Amount)
+           FROM purchase_log QUALIFY row_number() OVER (PARTITION BY Customer_ID ORDER BY row_seq) = 1)
+SELECT Customer_ID, Gender, CASE WHEN Gender = 'Female' THEN 0 ELSE 1 END FROM c
+WHERE Age <= 100 AND Purchase_Amount <= 1000
+"""
