@@ -391,7 +391,8 @@ def _monthly(spark, source) -> DataFrame:
         F.sum("l_tax").alias("total_tax"))
 
 
-_W = Window.partitionBy("part_name").orderBy(F.asc_nulls_last("month"))
+def _by_month(lo, hi):
+    return Window.partitionBy("part_name").orderBy(F.asc_nulls_last("month")).rowsBetween(lo, hi)
 
 _MONTHLY_SQL = """
 WITH m AS (SELECT p_name AS part_name, month(o_orderdate) AS month, COUNT(*) AS order_count,
@@ -405,7 +406,7 @@ SELECT part_name, CAST(month AS INTEGER), {expr} OVER (PARTITION BY part_name OR
 def window_avg_trailing_2(spark: SparkSession, source) -> DataFrame:
     """Mean line count over the previous and current month rows of each part name."""
     return _monthly(spark, source).select("part_name", "month", F.avg("order_count").over(
-        _W.rowsBetween(-1, 0)).alias("avg_order_count_last_2_months"))
+        _by_month(-1, 0)).alias("avg_order_count_last_2_months"))
 
 
 WINDOW_AVG_TRAILING_2_SQL = _MONTHLY_SQL.format(expr="AVG(order_count)", frame="1 PRECEDING AND CURRENT ROW")
@@ -413,7 +414,7 @@ WINDOW_AVG_TRAILING_2_SQL = _MONTHLY_SQL.format(expr="AVG(order_count)", frame="
 
 def window_avg_trailing_6(spark: SparkSession, source) -> DataFrame:
     """Mean quantity over the five previous and current month rows of each part name."""
-    w = _W.rowsBetween(-5, 0)
+    w = _by_month(-5, 0)
     return _monthly(spark, source).select("part_name", "month", (
         F.sum("total_quantity").over(w).cast(D) / F.count("total_quantity").over(w)).alias("avg_quantity_last_6_months"))
 
@@ -427,7 +428,7 @@ WINDOW_AVG_TRAILING_6_SQL = _MONTHLY_SQL.replace(
 def window_sum_spanning(spark: SparkSession, source) -> DataFrame:
     """Price total over three previous, the current and the next month rows of each part name."""
     return _monthly(spark, source).select("part_name", "month", F.sum("total_extendedprice").over(
-        _W.rowsBetween(-3, 1)).cast(D).alias("total_extendedprice_last_4_months"))
+        _by_month(-3, 1)).cast(D).alias("total_extendedprice_last_4_months"))
 
 
 WINDOW_SUM_SPANNING_SQL = _MONTHLY_SQL.format(expr="CAST(SUM(e)", frame="3 PRECEDING AND 1 FOLLOWING) AS DOUBLE")
@@ -436,7 +437,7 @@ WINDOW_SUM_SPANNING_SQL = _MONTHLY_SQL.format(expr="CAST(SUM(e)", frame="3 PRECE
 def window_max_lagged(spark: SparkSession, source) -> DataFrame:
     """Largest discount total from the first month row up to three rows back; NULL on the first three."""
     return _monthly(spark, source).select("part_name", "month", F.max("total_discount").over(
-        _W.rowsBetween(Window.unboundedPreceding, -3)).cast(D).alias("max_discount_up_to_last_4_months"))
+        _by_month(Window.unboundedPreceding, -3)).cast(D).alias("max_discount_up_to_last_4_months"))
 
 
 WINDOW_MAX_LAGGED_SQL = _MONTHLY_SQL.format(expr="CAST(MAX(d)", frame="UNBOUNDED PRECEDING AND 3 PRECEDING) AS DOUBLE")
@@ -445,7 +446,7 @@ WINDOW_MAX_LAGGED_SQL = _MONTHLY_SQL.format(expr="CAST(MAX(d)", frame="UNBOUNDED
 def window_min_leading(spark: SparkSession, source) -> DataFrame:
     """Smallest tax total over the current and next two month rows of each part name."""
     return _monthly(spark, source).select("part_name", "month", F.min("total_tax").over(
-        _W.rowsBetween(0, 2)).cast(D).alias("min_tax_next_3_months"))
+        _by_month(0, 2)).cast(D).alias("min_tax_next_3_months"))
 
 
 WINDOW_MIN_LEADING_SQL = _MONTHLY_SQL.format(expr="CAST(MIN(t)", frame="CURRENT ROW AND 2 FOLLOWING) AS DOUBLE")
