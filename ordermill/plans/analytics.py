@@ -3,11 +3,12 @@ customer rankings, revenue trends, account summaries and per-order list views.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import (array_count, array_filter_above, array_get, exact_mean, month_start,
                                  net_price, quarter_start, strip_unicode_space)
+from ordermill.operators.ranking import rank_desc
 from ordermill.operators.topk import top_k_per_group
 from ordermill.tables import tables_of
 
@@ -151,13 +152,16 @@ FROM order_line GROUP BY 1
 
 
 def supplier_quarterly_revenue(spark: SparkSession, source) -> DataFrame:
-    """Revenue per seller and calendar quarter, with the seller's rank in that quarter (ties share)."""
+    """Revenue per seller and calendar quarter, with the seller's rank in that quarter (ties share).
+
+    A quarter holds every seller, so the rank is computed by the range-based
+    parallel ranking rather than a window that would put a whole quarter in one task.
+    """
     lines = tables_of(spark, source).order_line
     per = lines.groupBy("l_suppkey", quarter_start("l_shipdate").alias("quarter")).agg(
         F.sum(net_price()).alias("revenue"))
-    w = Window.partitionBy("quarter").orderBy(F.desc("revenue"))
-    return per.select("l_suppkey", "quarter", F.col("revenue").cast(D).alias("revenue"),
-                      F.rank().over(w).cast("int").alias("rank"))
+    ranked = rank_desc(per, "quarter", "revenue")
+    return ranked.select("l_suppkey", "quarter", F.col("revenue").cast(D).alias("revenue"), "rank")
 
 
 SUPPLIER_QUARTERLY_REVENUE_SQL = """

@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.operators.joins import broadcast_if_within
 from ordermill.schemas import DDL, schema
 
+# Reference tables that stay small whatever the data volume (countries and
+# world regions), with the row bound that is checked before broadcasting them.
+SMALL_DIMENSIONS = {"trade_nation": 1000, "trade_region": 100}
+
 
 class Tables:
     """Lazy, schema-checked access to the raw tables."""
@@ -20,6 +25,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -32,6 +38,10 @@ class Tables:
             if name in DDL:
                 reader = reader.schema(schema(name))
             self._frames[name] = reader.parquet(self.path(name))
+        if name in SMALL_DIMENSIONS and name not in self._checked:
+            # Broadcast only after a run-time check bounds the rows, once per table.
+            self._frames[name] = broadcast_if_within(self._frames[name], SMALL_DIMENSIONS[name])
+            self._checked.add(name)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
