@@ -8,6 +8,7 @@ DataFrames they built, so every job runs unchanged on either.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.operators.joins import broadcast_if_within
 from ordermill.schemas import DDL, schema
@@ -16,6 +17,9 @@ from ordermill.schemas import DDL, schema
 # world regions), with the row bound that is checked before broadcasting them.
 SMALL_DIMENSIONS = {"trade_nation": 1000, "trade_region": 100}
 
+# Outcome of the bound check per (application, file), so a session checks each file once.
+_WITHIN_BOUND: dict[tuple[str, str], bool] = {}
+
 
 class Tables:
     """Lazy, schema-checked access to the raw tables."""
@@ -39,11 +43,20 @@ class Tables:
                 reader = reader.schema(schema(name))
             self._frames[name] = reader.parquet(self.path(name))
         if name in SMALL_DIMENSIONS and name not in self._checked:
-            # Broadcast only after a run-time check bounds the rows, once per table.
-            self._frames[name] = broadcast_if_within(self._frames[name], SMALL_DIMENSIONS[name])
+            self._frames[name] = self._bounded_broadcast(name)
             self._checked.add(name)
         return self._frames[name]
 
+    def _bounded_broadcast(self, name: str) -> DataFrame:
+        """Broadcast a small dimension only after a run-time check bounds its rows."""
+        df = self._frames[name]
+        if self.root is None:
+            return broadcast_if_within(df, SMALL_DIMENSIONS[name])
+        key = (self.spark.sparkContext.applicationId, self.path(name))
+        if key not in _WITHIN_BOUND:
+            _WITHIN_BOUND[key] = df.limit(SMALL_DIMENSIONS[name] + 1).count() <= SMALL_DIMENSIONS[name]
+        return F.broadcast(df) if _WITHIN_BOUND[key] else df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
