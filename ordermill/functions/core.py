@@ -80,11 +80,10 @@ def parse_yyyymmdd(text: ColumnOrName) -> Column:
 
 
 def strip_unicode_space(c: ColumnOrName) -> Column:
-    """Remove leading and trailing white space, Unicode included (tabs, no-break spaces).
-
-    Plain ``trim`` only removes ASCII spaces.
+    """Remove leading and trailing white space as Unicode defines it (spaces, tabs,
+    line breaks, no-break and other wide spaces). Plain ``trim`` only removes ASCII spaces.
     """
-    return F.regexp_replace(_col(c), r"^[\s\p{Z}\x{FEFF}\x{200B}]+|[\s\p{Z}\x{FEFF}\x{200B}]+$", "")
+    return F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
 
 
 def host_of(url: ColumnOrName) -> Column:
