@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import (array_count, array_filter_above, array_get, exact_mean, net_price,
                                  shift_date, year_text)
+from ordermill.operators import materialize
 from ordermill.operators.joins import not_in
 from ordermill.tables import tables_of
 
@@ -241,7 +242,7 @@ SELECT * FROM order_line l WHERE l_quantity > (SELECT AVG(l_quantity) FROM order
 def subquery_cte(spark: SparkSession, source) -> DataFrame:
     """Sellers whose shipped revenue beats the mean seller revenue (a derived table read twice)."""
     lines = _t(spark, source).order_line
-    revenue = lines.groupBy("l_suppkey").agg(F.sum(net_price()).alias("revenue"))
+    revenue = materialize(lines.groupBy("l_suppkey").agg(F.sum(net_price()).alias("revenue")))
     mean = revenue.agg(F.avg("revenue")).scalar()
     return revenue.where(F.col("revenue") > mean).select("l_suppkey", F.col("revenue").cast(D).alias("revenue"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import exact_mean, net_price, shift_date, year_text
+from ordermill.operators import materialize
 from ordermill.operators.topk import top_k
 from ordermill.tables import Tables, tables_of
 
@@ -23,8 +24,10 @@ D = "double"
 
 
 def _nations_in_region(t: Tables, region: str) -> DataFrame:
+    """The nations of one region. A subset of the nation table, so it shares that
+    table's checked size bound and is broadcast wherever it is joined."""
     regions = t.trade_region.where(F.col("r_name") == region).select("r_regionkey")
-    return t.trade_nation.join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi")
+    return F.broadcast(t.trade_nation.join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi"))
 
 
 def pricing_summary(spark: SparkSession, source, as_of: str = "1998-12-01", days: int = 90) -> DataFrame:
@@ -79,7 +82,8 @@ def min_cost_supplier(spark: SparkSession, source, region: str = "EUROPE") -> Da
         .agg(F.min("ps_supplycost").alias("lowest_cost"))
     )
     offers = t.partsupp.where(F.col("ps_supplycost") == lowest.scalar())
-    nations = t.trade_nation.join(t.trade_region, F.col("n_regionkey") == F.col("r_regionkey"))
+    # Nations with their region: bounded by the nation and region tables' checked sizes.
+    nations = F.broadcast(t.trade_nation.join(t.trade_region, F.col("n_regionkey") == F.col("r_regionkey")))
     return (
         offers.join(t.product, F.col("ps_partkey") == F.col("p_partkey"))
         .join(t.seller, F.col("ps_suppkey") == F.col("s_suppkey"))
@@ -182,7 +186,8 @@ def nation_revenue(spark: SparkSession, source, region: str = "ASIA", start: str
         .groupBy("c_nationkey")
         .agg(F.sum(net_price()).alias("base"))
     )
-    sellers = t.seller.groupBy("s_nationkey").agg(F.count(F.lit(1)).alias("sellers"))
+    sellers = (t.seller.join(nations, F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
+               .groupBy("s_nationkey").agg(F.count(F.lit(1)).alias("sellers")))
     return (
         base.join(sellers, F.col("c_nationkey") == F.col("s_nationkey"))
         .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
@@ -381,8 +386,9 @@ def important_stock(spark: SparkSession, source, nation: str = "GERMANY", fracti
     )
     offers = t.partsupp.join(sellers, F.col("ps_suppkey") == F.col("s_suppkey"), "left_semi").withColumn(
         "value", F.col("ps_availqty") * F.col("ps_supplycost"))
-    total = offers.agg(F.sum("value")).scalar()
-    per_part = offers.groupBy("ps_partkey").agg(F.sum("value").alias("part_value"))
+    # The per-part values are read twice (their total, then the filter): computed once.
+    per_part = materialize(offers.groupBy("ps_partkey").agg(F.sum("value").alias("part_value")))
+    total = per_part.agg(F.sum("part_value")).scalar()
     kept = per_part.where(F.col("part_value") > total * F.lit(Decimal(str(fraction))))
     ranked = top_k(kept, k, [F.desc("part_value"), F.asc("ps_partkey")])
     return ranked.select("ps_partkey", F.col("part_value").cast(D).alias("part_value"))
@@ -489,7 +495,8 @@ WHERE l_shipdate > DATE '1995-09-01' AND l_shipdate <= DATE '1995-10-01'
 def top_supplier(spark: SparkSession, source, start: str = "1996-01-01") -> DataFrame:
     """Every seller tied for the highest revenue shipped in ``(start, start + 3 months]`` (exact decimals)."""
     t = tables_of(spark, source)
-    revenue = (
+    # Revenue per seller is read twice (its maximum, then the filter): computed once.
+    revenue = materialize(
         t.order_line.where(
             (F.col("l_shipdate") > shift_date(start)) & (F.col("l_shipdate") <= shift_date(start, "+3 month"))
         )
