@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import net_price
 from ordermill.operators.merge import merge_into, read_state
 from ordermill.schemas import DDL
-from ordermill.streaming.runner import file_stream, run_available
+from ordermill.streaming.runner import file_stream
 
 RESULT_SCHEMA = "l_shipdate DATE, lines BIGINT, revenue DECIMAL(38,4), batch_id BIGINT"
 

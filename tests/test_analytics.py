@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.plans import analytics, approx
 from ordermill.tables import Tables
