@@ -91,3 +91,23 @@ def gate(report: DataFrame, status_col: str = "status") -> DataFrame:
     if failed:
         raise QualityGateError(failed)
     return report
+
+
+def conversion_failures(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Per column: rows, NULL values, and non-NULL values that would not convert to the target type.
+
+    Values are trimmed before the conversion is tried, so surrounding white
+    space is not counted as a failure. All columns are checked in one pass.
+    """
+    aggs = []
+    for i, (c, ty) in enumerate(targets.items()):
+        aggs += [
+            F.count_if(F.col(c).isNull()).alias(f"n{i}"),
+            F.count_if(F.col(c).isNotNull() & F.trim(F.col(c).cast("string")).try_cast(ty).isNull()).alias(f"f{i}"),
+        ]
+    wide = df.agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.lit(ty).alias("target_type"), F.col("rows"),
+                 F.col(f"n{i}").alias("nulls"), F.col(f"f{i}").alias("failures"))
+        for i, (c, ty) in enumerate(targets.items())
+    ])).alias("r")).select("r.*")

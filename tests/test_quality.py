@@ -89,3 +89,23 @@ def test_gate_raises_on_failure(spark):
     with pytest.raises(QualityGateError):
         gate(report)
     gate(report.where("status = 'PASS'"))
+
+
+def test_conversion_failures_and_snapshot_headers(spark, tmp):
+    from ordermill.operators.quality import conversion_failures
+    from ordermill.plans.exchange import snapshot_report
+    from ordermill.sinks.snapshots import write_csv_snapshot
+
+    raw = spark.createDataFrame([(" 12 ", "true"), ("x", None), (None, "maybe"), ("3.5", "false")],
+                                "n STRING, b STRING")
+    got = {r.column: (r.rows, r.nulls, r.failures)
+           for r in rows_of(conversion_failures(raw, {"n": "double", "b": "boolean"}))}
+    assert got == {"n": (4, 1, 1), "b": (4, 1, 1)}
+
+    df = spark.createDataFrame([(1, "a")], "id INT, name STRING")
+    write_csv_snapshot(df, tmp, "snap", "good")
+    write_csv_snapshot(df.withColumnRenamed("name", "label"), tmp, "snap", "bad")
+    keys = spark.createDataFrame([("good",), ("bad",), ("missing",)], "partition_key STRING")
+    report = {r.partition_key: (r.files, r.rows, r.header_ok, r.status)
+              for r in rows_of(snapshot_report(spark, f"{tmp}/snap", keys, header="id,name"))}
+    assert report == {"good": (1, 1, True, "PASS"), "bad": (1, 1, False, "FAIL"), "missing": (0, 0, False, "FAIL")}
