@@ -24,3 +24,14 @@ def store_as_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Store a query result as a new table at ``location`` and return the stored table."""
     df.write.option("path", location).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def write_bucketed(df: DataFrame, name: str, location: str, key: str, buckets: int) -> DataFrame:
+    """Store ``df`` as a catalog table hashed into ``buckets`` files by ``key``, each sorted by it.
+
+    Two tables bucketed the same way on their join keys are joined without a
+    shuffle: every task reads the matching bucket of both sides.
+    """
+    (df.write.mode("errorifexists").format("parquet").option("path", location)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    return df.sparkSession.table(name)

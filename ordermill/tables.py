@@ -31,6 +31,14 @@ class Tables:
         self._frames = dict(frames or {})
         self._checked: set[str] = set()
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: dict[str, str], root: str | None = None) -> "Tables":
+        """Tables backed by catalog tables (``{raw name: catalog table}``), the rest read from ``root``.
+
+        Catalog tables keep their bucketing, so joins on the bucket key need no shuffle.
+        """
+        return cls(spark, root, frames={raw: spark.table(table) for raw, table in names.items()})
+
     def path(self, name: str) -> str:
         if self.root is None:
             raise KeyError(f"no folder to read {name} from")
