@@ -54,20 +54,30 @@ def rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
 
     def rank_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
-        seen: dict = {}
-        last: dict = {}
+        seen: dict = {}     # rows of each group already ranked in earlier batches of this partition
+        carry = None        # (group, value, rank) of the last row of the previous batch
         for batch in batches:
-            ranks = []
-            for g, v in zip(batch[group], batch[value]):
-                k = seen.get(g, 0) + 1
-                seen[g] = k
-                prev = last.get(g)
-                if prev is not None and (prev[0] == v or (pd.isna(prev[0]) and pd.isna(v))):
-                    r = prev[1]
-                else:
-                    r = offsets.get((pid, g), 0) + k
-                last[g] = (v, r)
-                ranks.append(r)
-            yield batch.assign(**{rank_col: pd.Series(ranks, dtype="int32")})
+            if batch.empty:
+                yield batch.assign(**{rank_col: pd.Series([], dtype="int32")})
+                continue
+            g, v = batch[group], batch[value]
+            groups = pd.unique(g)
+            before = g.map({x: seen.get(x, 0) for x in groups}).fillna(0).astype("int64")
+            offset = g.map({x: offsets.get((pid, x), 0) for x in groups}).fillna(0).astype("int64")
+            position = g.groupby(g, sort=False, dropna=False).cumcount().astype("int64") + 1 + before
+            same_value = (v == v.shift()) | (v.isna() & v.shift().isna())
+            new_run = (g != g.shift()) | ~same_value
+            new_run.iloc[0] = True
+            run_start = position.where(new_run).ffill().astype("int64")
+            rank = offset + run_start
+            if carry is not None:
+                g0, v0 = g.iloc[0], v.iloc[0]
+                if g0 == carry[0] and (v0 == carry[1] or (pd.isna(v0) and pd.isna(carry[1]))):
+                    first_run = new_run.cumsum() == 1
+                    rank = rank.where(~first_run, carry[2])
+            for x, n in g.value_counts(dropna=False).items():
+                seen[x] = seen.get(x, 0) + int(n)
+            carry = (g.iloc[-1], v.iloc[-1], int(rank.iloc[-1]))
+            yield batch.assign(**{rank_col: rank.astype("int32").values})
 
     return ranged.mapInPandas(rank_partition, schema)

@@ -26,3 +26,16 @@ def test_top_k_per_group_and_first_by_key(spark):
     assert top == [("a", 5, 0, 1), ("a", 5, 2, 2), ("b", 1, 7, 1)]
     first = sorted(tuple(r) for r in rows_of(first_by_key(df, ["g"], "k")))
     assert first == [("a", 5, 0), ("b", 1, 7)]
+
+
+def test_rank_desc_across_small_arrow_batches(spark):
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        df = spark.range(400).select((F.col("id") % 3).alias("g"), (F.col("id") % 11).cast("double").alias("v"),
+                                     "id")
+        got = {(r.id, r.rank) for r in rows_of(rank_desc(df, "g", "v", partitions=3))}
+        w = Window.partitionBy("g").orderBy(F.desc("v"))
+        assert got == {(r.id, r.r) for r in rows_of(df.select("id", F.rank().over(w).alias("r")))}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
