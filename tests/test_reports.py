@@ -137,3 +137,22 @@ def test_revenue_forecast_includes_both_discount_bounds(spark):
               None, None, "x", None, None) for i, disc in enumerate(["0.05", "0.07", "0.08"])]
     t = _frames(spark, order_line=lines)
     assert rows_of(reports.revenue_forecast(spark, t)) == [(12.0,)]
+
+
+def test_returned_items_and_promotion_windows_exclude_start_include_end(spark):
+    start, end = dt.date(1996, 10, 1), dt.date(1997, 1, 1)
+    orders = [(o, o, "F", Decimal("1.00"), d, None, "c", 0, None)
+              for o, d in [(1, start), (2, end), (3, dt.date(1996, 11, 5))]]
+    accounts = [(c, f"C{c}", "addr", 0, "phone", Decimal("1.00"), "X", None) for c in (1, 2, 3)]
+    lines = [(o, 1, 1, 1, Decimal("1.00"), Decimal("10.00"), Decimal("0.00"), Decimal("0.00"), "R", "F",
+              d, None, None, "x", None, None)
+             for o, d in [(1, dt.date(1995, 9, 1)), (2, dt.date(1995, 10, 1)), (3, dt.date(1995, 9, 15))]]
+    t = _frames(spark, purchase_order=orders, account=accounts, order_line=lines,
+                trade_nation=[(0, "FRANCE", 0, "n")],
+                product=[(1, "red bolt", "M", "B", "PROMO BRUSHED TIN", 1, None, Decimal("1.00"), "c")])
+    got = rows_of(reports.returned_items(spark, t, start="1996-10-01"))
+    assert sorted(r.c_name for r in got) == ["C2", "C3"]
+    promo = rows_of(reports.promotion_effect(spark, t, start="1995-09-01"))
+    assert promo == [(100.0,)]
+    none = rows_of(reports.promotion_effect(spark, t, start="1990-01-01"))
+    assert none == [(None,)]
