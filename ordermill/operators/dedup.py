@@ -20,14 +20,3 @@ def first_by_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFram
     packed = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_first")
     out = df.groupBy(*keys).agg(packed)
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order_col, *others]]).select(df.columns)
-
-
-def distinct_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """One copy of each distinct row (NULLs equal), over all or ``subset`` columns.
-
-    With a subset, the kept copy is the one with the lowest value in the first
-    column outside the subset, so the result does not depend on arrival order.
-    """
-    if not subset or list(subset) == list(df.columns):
-        return df.distinct()
-    return first_by_key(df, list(subset), [c for c in df.columns if c not in subset][0])

@@ -14,12 +14,9 @@ from pyspark.sql.types import StructType
 
 def key_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None) -> tuple:
     """(min, max) of ``column`` in ``table``, computed by the database."""
-    bounds = (
-        spark.read.format("jdbc").options(url=url, query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi "
-                                                          f"FROM {table}", **(properties or {}))
-        .load().first()
-    )
-    return bounds["LO"] if "LO" in bounds else bounds["lo"], bounds["HI"] if "HI" in bounds else bounds["hi"]
+    query = f"SELECT MIN({column}), MAX({column}) FROM {table}"
+    bounds = spark.read.format("jdbc").options(url=url, query=query, **(properties or {})).load().first()
+    return bounds[0], bounds[1]
 
 
 def read_database(spark: SparkSession, url: str, table: str, schema: str | StructType,
