@@ -42,15 +42,21 @@ def quality_report(spark: SparkSession, source) -> DataFrame:
 
 
 def station_monthly(spark: SparkSession, source) -> DataFrame:
-    """Monthly precipitation total and temperature means per station, from quality-passed rows."""
-    rows = quality_passed(_observations(spark, source)).where(F.col("element").isin("PRCP", "TMAX", "TMIN"))
+    """Monthly precipitation total and temperature means per station, from quality-passed rows.
+
+    ``days_observed`` counts the distinct days with any quality-passed
+    observation that month; station-months without a PRCP, TMAX or TMIN row
+    are left out.
+    """
+    rows = quality_passed(_observations(spark, source))
     el, v = F.col("element"), F.col("value")
     return rows.groupBy("station_id", F.trunc("obs_date", "month").alias("month")).agg(
         F.sum(F.when(el == "PRCP", v)).cast("bigint").alias("prcp_total"),
         F.avg(F.when(el == "TMAX", v)).alias("tmax_mean"),
         F.avg(F.when(el == "TMIN", v)).alias("tmin_mean"),
         F.count_distinct("obs_date").alias("days_observed"),
-    )
+        F.count_if(el.isin("PRCP", "TMAX", "TMIN")).alias("_core"),
+    ).where(F.col("_core") > 0).drop("_core")
 
 
 STATION_MONTHLY_SQL = """
@@ -61,7 +67,7 @@ SELECT station_id, CAST(date_trunc('month', obs_date) AS DATE) AS month,
        CAST(SUM(value) FILTER (WHERE element = 'PRCP') AS BIGINT) AS prcp_total,
        AVG(value) FILTER (WHERE element = 'TMAX') AS tmax_mean, AVG(value) FILTER (WHERE element = 'TMIN') AS tmin_mean,
        COUNT(DISTINCT obs_date) AS days_observed
-FROM ok WHERE element IN ('PRCP', 'TMAX', 'TMIN') GROUP BY 1, 2
+FROM ok GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE element IN ('PRCP', 'TMAX', 'TMIN')) > 0
 """
 
 
