@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.joins import broadcast_if_within
 from ordermill.schemas import DDL, schema
 
-# Reference tables that stay small whatever the data volume (countries and
+# Lookup tables that stay small whatever the data volume (countries and
 # world regions), with the row bound that is checked before broadcasting them.
 SMALL_DIMENSIONS = {"trade_nation": 1000, "trade_region": 100}
 
