@@ -240,3 +240,58 @@ def sample_order_lines_by_mode(spark: SparkSession, source, fraction: float = 0.
     for mode, f in (fractions or {}).items():
         rate = F.when(F.col("l_shipmode") == mode, F.lit(float(f))).otherwise(rate)
     return lines.where(u < rate)
+
+
+def supplier_offer_coverage(spark: SparkSession, source) -> DataFrame:
+    """Per seller and ship quarter: lines, lines backed by an offer in ``partsupp``, and that share.
+
+    Lines without an offer point at stock the seller never listed; a falling
+    share flags catalogue gaps. Offers are unique per (part, seller), so the
+    left join that flags each line never multiplies lines.
+    """
+    t = tables_of(spark, source)
+    lines = t.order_line.select("l_partkey", "l_suppkey", quarter_start("l_shipdate").alias("quarter"))
+    offers = t.partsupp.select(F.col("ps_partkey").alias("l_partkey"), F.col("ps_suppkey").alias("l_suppkey"),
+                               F.lit(True).alias("offered"))
+    flagged = lines.join(offers, ["l_partkey", "l_suppkey"], "left")
+    return flagged.groupBy("l_suppkey", "quarter").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("offered").isNotNull()).alias("offered_lines"),
+    ).withColumn("offered_share", F.col("offered_lines").cast(D) / F.col("lines").cast(D))
+
+
+SUPPLIER_OFFER_COVERAGE_SQL = """
+SELECT l_suppkey, CAST(date_trunc('quarter', l_shipdate) AS DATE) AS quarter, COUNT(*) AS lines,
+       COUNT(ps_partkey) AS offered_lines, CAST(COUNT(ps_partkey) AS DOUBLE) / COUNT(*) AS offered_share
+FROM order_line LEFT JOIN partsupp ON l_partkey = ps_partkey AND l_suppkey = ps_suppkey
+GROUP BY 1, 2
+"""
+
+
+def order_fulfilment_lag(spark: SparkSession, source) -> DataFrame:
+    """Days from order date to the order's last receipt, per order priority and order year.
+
+    Lines are reduced to one row per order (its last receipt date) before
+    meeting the orders, so the join carries orders, not lines. Orders with no
+    received line are left out.
+    """
+    t = tables_of(spark, source)
+    last = t.order_line.where(F.col("l_receiptdate").isNotNull()).groupBy("l_orderkey").agg(
+        F.max("l_receiptdate").alias("last_receipt"))
+    lag = F.datediff("last_receipt", "o_orderdate")
+    return (
+        last.join(t.purchase_order, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy("o_orderpriority", F.year("o_orderdate").alias("order_year"))
+        .agg(F.count(F.lit(1)).alias("orders"), exact_mean(lag).alias("avg_lag_days"),
+             F.max(lag).alias("max_lag_days"))
+    )
+
+
+ORDER_FULFILMENT_LAG_SQL = """
+SELECT o_orderpriority, CAST(year(o_orderdate) AS INTEGER) AS order_year, COUNT(*) AS orders,
+       AVG(last_receipt - o_orderdate) AS avg_lag_days, CAST(MAX(last_receipt - o_orderdate) AS INTEGER) AS max_lag_days
+FROM (SELECT l_orderkey, MAX(l_receiptdate) AS last_receipt FROM order_line
+      WHERE l_receiptdate IS NOT NULL GROUP BY l_orderkey) l
+JOIN purchase_order ON l_orderkey = o_orderkey
+GROUP BY 1, 2
+"""

@@ -14,6 +14,8 @@ ANALYTICS = [
     ("returned_revenue_by_month", analytics.RETURNED_REVENUE_BY_MONTH_SQL),
     ("supplier_quarterly_revenue", analytics.SUPPLIER_QUARTERLY_REVENUE_SQL),
     ("segment_balance_summary", analytics.SEGMENT_BALANCE_SUMMARY_SQL),
+    ("supplier_offer_coverage", analytics.SUPPLIER_OFFER_COVERAGE_SQL),
+    ("order_fulfilment_lag", analytics.ORDER_FULFILMENT_LAG_SQL),
 ]
 
 
