@@ -5,14 +5,17 @@ one task. When a group can hold a large share of the table (a quarter holding
 every seller), :func:`rank_desc` computes the same ranks in parallel instead:
 
 1. range-partition the rows by ``(g, v desc)`` and sort each partition, so
-   every partition holds a contiguous slice of each group's order, and equal
+   every partition holds a contiguous slice of the global order, and equal
    ``(g, v)`` keys always land in the same partition (ties never straddle two);
-2. count the rows per (partition, group): a table of at most
-   partitions x groups rows, from which each partition's offset inside each
-   group is a prefix sum;
-3. rank each partition's rows locally with ``mapInPandas`` and add the offset.
+2. summarise each partition in one row (first group, last group, rows of its
+   last group, whether it holds a single group). Only a partition's first
+   group can have rows in earlier partitions, so these few rows give every
+   partition the offset of its first group: a table with one entry per
+   partition, whatever the number of groups;
+3. rank each partition's rows locally with ``mapInPandas`` and add the offset
+   to the rows of its first group.
 
-The ranked slice is checkpointed between the two passes so both see the same
+The range-partitioned rows are checkpointed so both passes see the same
 partitions and the shuffle is not repeated.
 """
 
@@ -28,15 +31,31 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ordermill.session import shared_dir
 
+_SUMMARY = "pid INT, first_group STRING, last_group STRING, last_rows BIGINT, single BOOLEAN, has_rows BOOLEAN"
 
-def _offsets(counts: list) -> dict:
-    """{(partition, group): rows of that group in earlier partitions}."""
-    running: dict = {}
-    out = {}
-    for pid, group, n in sorted(counts, key=lambda r: (r[0], repr(r[1]))):
-        out[(pid, group)] = running.get(group, 0)
-        running[group] = running.get(group, 0) + n
-    return out
+
+def _same(a, b) -> bool:
+    return a == b or (pd.isna(a) and pd.isna(b))
+
+
+def _equal(series: pd.Series, x) -> pd.Series:
+    """Element-wise ``series == x`` with NULL equal to NULL."""
+    return series.isna() if pd.isna(x) else (series == x)
+
+
+def _first_group_offsets(summaries: list) -> dict[int, int]:
+    """{partition: rows of its first group in earlier partitions}, from one summary row per partition."""
+    offsets: dict[int, int] = {}
+    carry_group, carry_rows = None, 0
+    for pid, first, last, last_rows, single, has_rows in sorted(summaries, key=lambda r: r[0]):
+        if not has_rows:
+            continue
+        offsets[pid] = carry_rows if carry_rows and first == carry_group else 0
+        if single and first == carry_group:
+            carry_rows += last_rows
+        else:
+            carry_group, carry_rows = last, last_rows
+    return offsets
 
 
 def rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
@@ -48,35 +67,58 @@ def rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
     ranged = (df.repartitionByRange(n, F.col(group).asc(), F.col(value).desc())
               .sortWithinPartitions(F.col(group).asc(), F.col(value).desc())
               .checkpoint(eager=True))
-    counts = ranged.groupBy(F.spark_partition_id().alias("pid"), group).count().collect()
-    offsets = _offsets([(r["pid"], r[group], r["count"]) for r in counts])
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = last = None
+        last_rows, single, has_rows = 0, True, False
+        for batch in batches:
+            g = batch[group]
+            if g.empty:
+                continue
+            head, tail = g.iloc[0], g.iloc[-1]
+            tail_rows = int(_equal(g, tail).sum())
+            one_group = bool(g.nunique(dropna=False) == 1)
+            if not has_rows:
+                first, last, last_rows, single, has_rows = head, tail, tail_rows, one_group, True
+            elif one_group and _same(head, last):
+                last_rows += tail_rows
+            else:
+                single = False
+                last_rows = tail_rows
+                last = tail
+        key = (lambda x: None if x is None or (not isinstance(x, str) and pd.isna(x)) else str(x))
+        yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first_group": [key(first)],
+                            "last_group": [key(last)], "last_rows": [last_rows], "single": [single],
+                            "has_rows": [has_rows]})
+
+    summaries = [tuple(r) for r in ranged.select(group).mapInPandas(summarise, _SUMMARY).collect()]
+    offsets = _first_group_offsets(summaries)
     schema = StructType(list(df.schema.fields) + [StructField(rank_col, IntegerType(), False)])
 
     def rank_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
+        offset = offsets.get(TaskContext.get().partitionId(), 0)
         seen: dict = {}     # rows of each group already ranked in earlier batches of this partition
         carry = None        # (group, value, rank) of the last row of the previous batch
+        first_group = None
         for batch in batches:
             if batch.empty:
                 yield batch.assign(**{rank_col: pd.Series([], dtype="int32")})
                 continue
             g, v = batch[group], batch[value]
+            if first_group is None:
+                first_group = (g.iloc[0],)
             groups = pd.unique(g)
             before = g.map({x: seen.get(x, 0) for x in groups}).fillna(0).astype("int64")
-            offset = g.map({x: offsets.get((pid, x), 0) for x in groups}).fillna(0).astype("int64")
             position = g.groupby(g, sort=False, dropna=False).cumcount().astype("int64") + 1 + before
             same_value = (v == v.shift()) | (v.isna() & v.shift().isna())
             new_run = (g != g.shift()) | ~same_value
             new_run.iloc[0] = True
-            run_start = position.where(new_run).ffill().astype("int64")
-            rank = offset + run_start
-            if carry is not None:
-                g0, v0 = g.iloc[0], v.iloc[0]
-                if g0 == carry[0] and (v0 == carry[1] or (pd.isna(v0) and pd.isna(carry[1]))):
-                    first_run = new_run.cumsum() == 1
-                    rank = rank.where(~first_run, carry[2])
-            for x, n in g.value_counts(dropna=False).items():
-                seen[x] = seen.get(x, 0) + int(n)
+            rank = position.where(new_run).ffill().astype("int64")
+            rank = rank + _equal(g, first_group[0]).astype("int64") * offset
+            if carry is not None and _same(g.iloc[0], carry[0]) and _same(v.iloc[0], carry[1]):
+                rank = rank.where(new_run.cumsum() != 1, carry[2])
+            for x, cnt in g.value_counts(dropna=False).items():
+                seen[x] = seen.get(x, 0) + int(cnt)
             carry = (g.iloc[-1], v.iloc[-1], int(rank.iloc[-1]))
             yield batch.assign(**{rank_col: rank.astype("int32").values})
 
