@@ -111,7 +111,8 @@ def rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
             before = g.map({x: seen.get(x, 0) for x in groups}).fillna(0).astype("int64")
             position = g.groupby(g, sort=False, dropna=False).cumcount().astype("int64") + 1 + before
             same_value = (v == v.shift()) | (v.isna() & v.shift().isna())
-            new_run = (g != g.shift()) | ~same_value
+            same_group = (g == g.shift()) | (g.isna() & g.shift().isna())
+            new_run = ~(same_group & same_value)
             new_run.iloc[0] = True
             rank = position.where(new_run).ffill().astype("int64")
             rank = rank + _equal(g, first_group[0]).astype("int64") * offset

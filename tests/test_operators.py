@@ -39,3 +39,10 @@ def test_rank_desc_across_small_arrow_batches(spark):
         assert got == {(r.id, r.r) for r in rows_of(df.select("id", F.rank().over(w).alias("r")))}
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+
+
+def test_rank_desc_null_groups_and_values_tie(spark):
+    df = spark.createDataFrame([(None, None, 0), (None, None, 1), ("a", 2, 2), ("a", None, 3)],
+                               "k STRING, v INT, seq BIGINT")
+    got = {(r.seq, r.rank) for r in rows_of(rank_desc(df, "k", "v", partitions=2))}
+    assert got == {(0, 1), (1, 1), (2, 1), (3, 2)}
