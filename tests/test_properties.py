@@ -48,3 +48,25 @@ def test_first_by_key_keeps_lowest_position(spark, rows):
     for k, v, seq in sorted(rows, key=lambda r: r[2]):
         expected.setdefault(k, (v, seq))
     assert got == expected
+
+
+@SETTINGS
+@given(keys=st.lists(st.integers(0, 4) | st.none(), max_size=8),
+       values=st.lists(st.integers(0, 4) | st.none(), max_size=5))
+def test_not_in_follows_sql(spark, keys, values):
+    import duckdb
+
+    from ordermill.operators.joins import not_in
+
+    df = spark.createDataFrame([(k,) for k in keys], "k INT")
+    vals = spark.createDataFrame([(v,) for v in values], "v INT")
+    got = sorted((r.k is None, r.k or 0) for r in not_in(df, "k", vals, "v").collect())
+    con = duckdb.connect()
+    con.execute("CREATE TABLE d (k INTEGER)")
+    con.execute("CREATE TABLE s (v INTEGER)")
+    for k in keys:
+        con.execute("INSERT INTO d VALUES (?)", [k])
+    for v in values:
+        con.execute("INSERT INTO s VALUES (?)", [v])
+    expected = sorted((k is None, k or 0) for (k,) in con.sql("SELECT k FROM d WHERE k NOT IN (SELECT v FROM s)").fetchall())
+    assert got == expected
