@@ -18,23 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from ordermill.operators.dedup import pick_per_key
 from ordermill.session import shared_dir
 
 BUCKET = "_bucket"
 
 
-def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], keep: str = "max") -> DataFrame:
-    """One row per key: the row whose ``order`` columns are greatest (``max``) or least (``min``).
-
-    A min/max over a struct is combined map-side, so hot keys stay cheap.
-    """
-    others = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
-    agg = F.max(packed) if keep == "max" else F.min(packed)
-    out = df.groupBy(*keys).agg(agg.alias("_pick"))
-    return out.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in [*order, *others]]).select(df.columns)
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(0).collect()

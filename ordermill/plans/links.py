@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import host_of
-from ordermill.operators.merge import pick_per_key
+from ordermill.operators.dedup import pick_per_key
 from ordermill.sources.html import extract_links
 from ordermill.tables import tables_of
 

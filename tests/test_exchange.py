@@ -3,7 +3,7 @@ import json
 
 import pytest
 
-from ordermill.operators.merge import pick_per_key
+from ordermill.operators.dedup import pick_per_key
 from ordermill.plans import exchange
 from ordermill.schemas import DDL, LISTING_COLUMNS
 from ordermill.sources import exchange as ex
