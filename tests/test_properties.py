@@ -5,8 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.dedup import first_by_key
-from ordermill.operators.dedup import pick_per_key
+from ordermill.operators.dedup import first_by_key, pick_per_key
 from ordermill.operators.merge import merge_into, read_state
 from ordermill.operators.ranking import rank_desc
 
