@@ -38,3 +38,34 @@ def test_no_cartesian_product_or_python_rows(spark, sf, build):
 def test_metrics_mart_reads_only_needed_columns(spark, sf):
     plan = plan_of(marts.part_month_metrics(spark, sf))
     assert "l_comment" not in plan and "l_shipinstruct" not in plan
+
+
+def test_large_groups_are_never_one_task(spark, sf):
+    top = plan_of(analytics.top_customers_per_nation(spark, sf))
+    assert "WindowGroupLimit" in top and "Partial" in top
+    quarterly = plan_of(analytics.supplier_quarterly_revenue(spark, sf))
+    assert "Window [" not in quarterly and "MapInPandas" in quarterly
+
+
+def test_first_and_latest_rows_combine_map_side(spark, sf):
+    from ordermill.plans import cleaning, exchange
+
+    for df in (cleaning.first_row_per_customer(spark, sf), exchange.latest_listing(
+            exchange._listings_for_merge(spark, sf))):
+        plan = plan_of(df)
+        assert "partial_min" in plan or "partial_max" in plan
+        assert "Window" not in plan
+
+
+def test_nation_lookups_are_broadcast(spark, sf):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for build in (reports.nation_revenue, reports.min_cost_supplier, reports.market_share,
+                      analytics.segment_balance_summary):
+            plan = plan_of(build(spark, sf))
+            for line in plan.splitlines():
+                if "SortMergeJoin" in line:
+                    assert "n_nationkey" not in line and "r_regionkey" not in line, line
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
