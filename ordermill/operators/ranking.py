@@ -1,4 +1,4 @@
-"""Ranking inside groups that may be too large for one task.
+"""Ranking and lag inside groups that may be too large for one task.
 
 ``rank() OVER (PARTITION BY g ORDER BY v DESC)`` puts every row of a group in
 one task. When a group can hold a large share of the table (a quarter holding
@@ -124,3 +124,71 @@ def rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
             yield batch.assign(**{rank_col: rank.astype("int32").values})
 
     return ranged.mapInPandas(rank_partition, schema)
+
+
+def previous_in_group(df: DataFrame, group: str, order: str, value: str, prev_col: str,
+                      partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``prev_col`` = ``value`` of the previous row of the same ``group`` by ``order``.
+
+    The parallel form of ``lag(value) OVER (PARTITION BY group ORDER BY order)``:
+    rows are range-partitioned by (group, order) and sorted, each partition
+    reports its last row, and a partition's first row takes its previous value
+    from the nearest earlier non-empty partition when that one ends in the same
+    group. A group may span any number of partitions. Rows tied on (group, order)
+    follow the sort, so ``order`` should be unique within a group.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, F.col(group).asc(), F.col(order).asc())
+              .sortWithinPartitions(F.col(group).asc(), F.col(order).asc())
+              .checkpoint(eager=True))
+    g_type = df.schema[group].dataType.simpleString()
+    v_type = df.schema[value].dataType.simpleString()
+    summary_schema = f"pid INT, first_group {g_type}, last_group {g_type}, last_value {v_type}, has_rows BOOLEAN"
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = last = last_value = None
+        has_rows = False
+        for batch in batches:
+            if batch.empty:
+                continue
+            if not has_rows:
+                first, has_rows = batch[group].iloc[0], True
+            last, last_value = batch[group].iloc[-1], batch[value].iloc[-1]
+        yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first_group": [first],
+                            "last_group": [last], "last_value": [last_value], "has_rows": [has_rows]})
+
+    summaries = sorted((tuple(r) for r in ranged.select(group, value).mapInPandas(summarise, summary_schema)
+                        .collect()), key=lambda r: r[0])
+    carried: dict[int, object] = {}
+    before = None
+    for pid, first, last, last_value, has_rows in summaries:
+        if not has_rows:
+            continue
+        if before is not None and _same(before[0], first):
+            carried[pid] = before[1]
+        before = (last, last_value)
+    schema = StructType(list(df.schema.fields) + [StructField(prev_col, df.schema[value].dataType, True)])
+
+    def shift_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        tail = None
+        for batch in batches:
+            if batch.empty:
+                yield batch.assign(**{prev_col: pd.Series([], dtype=object)})
+                continue
+            g, v = batch[group], batch[value]
+            prev = v.astype(object).shift(1)
+            same_group = (g == g.shift()) | (g.isna() & g.shift().isna())
+            prev = prev.where(same_group, None)
+            if tail is not None:
+                prev.iloc[0] = tail[1] if _same(tail[0], g.iloc[0]) else None
+            elif pid in carried:
+                prev.iloc[0] = carried[pid]
+            else:
+                prev.iloc[0] = None
+            tail = (g.iloc[-1], v.iloc[-1])
+            yield batch.assign(**{prev_col: prev.values})
+
+    return ranged.mapInPandas(shift_partition, schema)

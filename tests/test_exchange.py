@@ -99,3 +99,12 @@ def test_pick_per_key_prefers_later_fetch_on_tie(spark):
     df = spark.createDataFrame([("a", 1.0, 1, 9), ("a", 1.0, 2, 3), ("a", 0.5, 3, 10)],
                                "id STRING, updated DOUBLE, fetched INT, payload INT")
     assert tuple(pick_per_key(df, ["id"], ["updated", "fetched", "payload"]).first()) == ("a", 1.0, 2, 3)
+
+
+def test_rank_changes_match_lag(spark, odd):
+    from tests.helpers import assert_same_rows, duck
+
+    got = rows_of(exchange.rank_changes(spark, odd))
+    sql = exchange.RANK_CHANGES_SQL
+    assert got
+    assert_same_rows(got, duck(odd).sql(sql).fetchall())

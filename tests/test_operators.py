@@ -46,3 +46,14 @@ def test_rank_desc_null_groups_and_values_tie(spark):
                                "k STRING, v INT, seq BIGINT")
     got = {(r.seq, r.rank) for r in rows_of(rank_desc(df, "k", "v", partitions=2))}
     assert got == {(0, 1), (1, 1), (2, 1), (3, 2)}
+
+
+def test_previous_in_group_matches_lag_over_hot_group(spark):
+    from ordermill.operators.ranking import previous_in_group
+
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 10 < 6, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string")))
+        .alias("g"), F.col("id").alias("t"), (F.col("id") * 31 % 97).alias("v"))
+    got = {(r.t, r.prev) for r in rows_of(previous_in_group(df, "g", "t", "v", "prev", partitions=9))}
+    w = Window.partitionBy("g").orderBy("t")
+    assert got == {(r.t, r.p) for r in rows_of(df.select("t", F.lag("v").over(w).alias("p")))}

@@ -70,3 +70,14 @@ def test_not_in_follows_sql(spark, keys, values):
         con.execute("INSERT INTO s VALUES (?)", [v])
     expected = sorted((k is None, k or 0) for (k,) in con.sql("SELECT k FROM d WHERE k NOT IN (SELECT v FROM s)").fetchall())
     assert got == expected
+
+
+@SETTINGS
+@given(rows=ROWS, parts=st.integers(1, 6))
+def test_previous_in_group_matches_lag(spark, rows, parts):
+    from ordermill.operators.ranking import previous_in_group
+
+    df = spark.createDataFrame(rows, "k STRING, v INT, seq BIGINT")
+    got = {(r.seq, r.prev) for r in previous_in_group(df, "k", "seq", "v", "prev", partitions=parts).collect()}
+    w = Window.partitionBy("k").orderBy("seq")
+    assert got == {(r.seq, r.p) for r in df.select("seq", F.lag("v").over(w).alias("p")).collect()}
