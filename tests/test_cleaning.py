@@ -84,3 +84,10 @@ def test_cleaning_matches_sql_on_tables(spark, odd):
     FROM f WHERE Age <= 100 AND Purchase_Amount <= 1000 GROUP BY 1, 2
     """
     assert_same_rows(rows_of(cleaning.monthly_by_gender(spark, odd)), duck(odd).sql(monthly).fetchall())
+
+
+def test_split_name_on_single_spaces_without_trimming(spark):
+    # Made-up names with doubled, leading and trailing spaces.
+    df = spark.createDataFrame([("A  B",), (" C D",), ("E ",), ("",), (None,)], "Customer_Name STRING")
+    got = [tuple(r) for r in cleaning.split_name(df).select("First_Name", "Last_Name").collect()]
+    assert got == [("A", ""), ("", "C"), ("E", ""), ("", ""), (None, None)]
