@@ -89,7 +89,7 @@ def strip_unicode_space(c: ColumnOrName) -> Column:
 def host_of(url: ColumnOrName) -> Column:
     """Lower-cased host of an absolute http(s) URL; NULL for anything else."""
     url = _col(url)
-    host = F.regexp_extract(url, r"^(?i)https?://(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    host = F.regexp_extract(url, r"^(?i)https?://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]+)", 1)
     return F.when(url.rlike(r"^(?i)https?://") & (host != ""), F.lower(host))
 
 

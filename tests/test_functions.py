@@ -15,10 +15,12 @@ def test_parse_yyyymmdd(spark):
 
 
 def test_host_and_epoch(spark):
-    df = spark.createDataFrame([("HTTPS://User@Ex.Test:8/p", 86_399_999), ("/rel", 86_400_000), (None, -1)],
+    df = spark.createDataFrame([("HTTPS://User@Ex.Test:8/p", 86_399_999), ("/rel", 86_400_000), (None, -1),
+                                ("http://[::1]:8080/x", 0), ("https://a.b?q=1", 0), ("ftp://x.y/", 0)],
                                "u STRING, ms BIGINT")
     got = df.select(host_of("u"), date_from_epoch_ms("ms").cast("string")).collect()
-    assert [tuple(r) for r in got] == [("ex.test", "1970-01-01"), (None, "1970-01-02"), (None, "1969-12-31")]
+    assert [tuple(r) for r in got] == [("ex.test", "1970-01-01"), (None, "1970-01-02"), (None, "1969-12-31"),
+                                       ("[::1]", "1970-01-01"), ("a.b", "1970-01-01"), (None, "1970-01-01")]
 
 
 def test_shift_date(spark):
