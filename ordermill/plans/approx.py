@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators import materialize
 from ordermill.tables import tables_of
 
 QUANTILES = [0.25, 0.5, 0.75, 0.99]
@@ -33,12 +32,13 @@ def heavy_hitter_parts(spark: SparkSession, source, share: float = 0.01) -> Data
     """Parts carrying at least ``share`` of all order lines, with their line counts.
 
     Counts per part are combined map-side, so the shuffle carries one partial
-    count per part and task, however hot a part is. The counts are computed
-    once and read twice: their sum is the line total behind the threshold.
+    count per part and task, however hot a part is, and only parts over the
+    threshold leave the final aggregation. The line total behind the threshold
+    is a row count, which parquet answers from its footers without reading data.
     """
-    lines = tables_of(spark, source).order_line.select("l_partkey")
-    counts = materialize(lines.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("lines")))
-    total = counts.agg(F.sum("lines")).scalar()
+    lines = tables_of(spark, source).order_line
+    total = lines.select(F.count(F.lit(1))).scalar()
+    counts = lines.groupBy("l_partkey").agg(F.count(F.lit(1)).alias("lines"))
     return counts.where(F.col("lines") >= total * F.lit(share))
 
 
