@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import parse_yyyymmdd
 from ordermill.schemas import WEATHER_CSV_DDL
+from ordermill.streaming.runner import file_stream, run_available, write_batch_partition
 
 COLUMNS = ["station_id", "obs_date", "element", "value", "m_flag", "q_flag", "s_flag", "obs_time"]
-BATCH = "batch_id"
 
 
 def read_observation_files(spark: SparkSession, path: str) -> DataFrame:
@@ -50,11 +50,6 @@ def ingest_files(spark: SparkSession, path: str, table: str, quarantine: str) ->
     return typed
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
-
-
 def ingest_incremental(spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str,
                        max_files_per_batch: int | None = None,
                        batch_hook: Callable[[DataFrame, int], None] | None = None) -> None:
@@ -64,24 +59,15 @@ def ingest_incremental(spark: SparkSession, landing: str, table: str, quarantine
     before the batch commits (for metrics or checks); if it raises, the run
     stops and the next run replays that batch.
     """
-    reader = spark.readStream.schema(WEATHER_CSV_DDL).options(header="false", mode="PERMISSIVE")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    stream = reader.csv(landing)
+    stream = file_stream(spark, landing, WEATHER_CSV_DDL, fmt="csv", max_files_per_batch=max_files_per_batch,
+                         header="false", mode="PERMISSIVE")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         typed, bad = split_valid(batch)
-        _write_batch(typed, table, batch_id)
-        _write_batch(bad, quarantine, batch_id)
-        if batch_hook:
-            batch_hook(batch, batch_id)
-
-    query = (stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        write_batch_partition(typed, table, batch_id)
+        write_batch_partition(bad, quarantine, batch_id)
+
+    run_available(stream, load, checkpoint, batch_hook)
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
