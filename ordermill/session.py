@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry. They are advice for whoever
 # builds the session; library functions never change a running session.
@@ -75,3 +75,15 @@ def run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, computed once and written to a new folder under the shared folder.
+
+    Whatever reads the result starts from the files, so neither a lost executor
+    nor a second use repeats the work before them.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
