@@ -150,7 +150,7 @@ def learn_rules(examples: DataFrame, names: list[str]) -> list[Rule]:
     quantiles = examples.groupBy("bad").agg(*(F.percentile_approx(name, points, 1000).alias(name) for name in names)).collect()
     thresholds = {name: sorted({value for row in quantiles for value in row[name] or ()}) for name in names}
     values, rules, left = {name: F.col(name) for name in names}, [], examples
-    while len(rules) < MAX_RULES:
+    while any(thresholds.values()) and len(rules) < MAX_RULES:
         rule: Rule = ()
         while len(rule) < MAX_CONDITIONS:
             condition, good = _best_condition(left.where("grows").where(_all_hold(rule, values)), names, thresholds)

@@ -10,24 +10,30 @@ Copies of a whole text need no search: only the first of them is looked at,
 the others are removed entirely.
 
 Null and empty texts, and texts shorter than a window, lose nothing. Rows that
-repeat a ``doc_id`` never remove words from each other.
+repeat a ``doc_id`` never remove words from each other. Rows without one
+neither lose words nor take them from others.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.words import WordHashes, sequence_hashes
+from ordermill.llm.words import WordHashes, mix, sequence_hashes
 from ordermill.session import stored
 
 WINDOW = 13
 SEED_WORDS = 5
+# Documents whose words are hashed together.
+CHUNK_TEXTS = 256
+
+_ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
 
 
 def window_seeds(words: np.ndarray, width: int = WINDOW) -> np.ndarray:
@@ -41,7 +47,9 @@ def window_seeds(words: np.ndarray, width: int = WINDOW) -> np.ndarray:
 
 
 def _for_each_text(docs: DataFrame, schema: str, build: Callable[..., dict], *more: str) -> DataFrame:
-    """Rows that ``build`` makes of each document: doc_id, its words, their hashes and further columns."""
+    """A row that ``build`` makes of each document: its id, words, their hashes and further columns."""
+    columns = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
@@ -49,10 +57,7 @@ def _for_each_text(docs: DataFrame, schema: str, build: Callable[..., dict], *mo
             for doc_id, text, *rest in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 words = (text.as_py() or "").encode().split()
                 made.append(build(doc_id, words, hashes.of(words), *(value.values for value in rest)))
-            if made:
-                yield pa.RecordBatch.from_pydict({name: np.concatenate([row[name] for row in made]) if
-                                                  isinstance(made[0][name], np.ndarray) else [row[name] for row in made]
-                                                  for name in made[0]})
+            yield pa.RecordBatch.from_pylist(made, columns)
 
     return docs.select("doc_id", "text", *more).mapInArrow(run, schema)
 
@@ -61,17 +66,47 @@ def _profile(doc_id: int, words: list[bytes], _: np.ndarray) -> dict:
     return {"doc_id": doc_id, "n_words": len(words), "digest": hashlib.sha256(b" ".join(words)).digest()}
 
 
-def _with_owner(column: str, hashes: np.ndarray, doc_id: int) -> dict:
-    return {column: hashes.view(np.int64), "doc_id": np.full(len(hashes), doc_id, np.int64)}
+def _for_each_chunk(docs: DataFrame, schema: str, build: Callable[..., dict], *more: str) -> DataFrame:
+    """Rows that ``build`` makes of a few hundred documents at once: ids, word hashes and each word's document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for at in range(0, batch.num_rows, CHUNK_TEXTS):
+                ids, texts, *rest = batch.slice(at, CHUNK_TEXTS).columns
+                words = [(text.as_py() or "").encode().split() for text in texts]
+                document = np.repeat(np.arange(len(words)), [len(own) for own in words])
+                yield pa.RecordBatch.from_pydict(build(ids.to_numpy(zero_copy_only=False), hashes.of([*chain.from_iterable(words)]),
+                                                       document, *rest))
+
+    return docs.select("doc_id", "text", *more).mapInArrow(run, schema)
+
+
+def _seed_runs(hashes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Windows inside one document, the document and the seed of each, and where the next seed begins."""
+    inside = np.flatnonzero(document[:max(0, len(document) - WINDOW + 1)] == document[WINDOW - 1:])
+    seeds, owners = window_seeds(hashes)[inside], document[inside]
+    begins = np.ones(len(seeds), bool)
+    begins[1:] = (seeds[1:] != seeds[:-1]) | (owners[1:] != owners[:-1])
+    return inside, owners, seeds, begins
+
+
+def _own(seeds: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """One number for a seed in a document."""
+    return mix(seeds + mix(owners.astype(np.uint64)))
 
 
-def _seeds(doc_id: int, _: list[bytes], hashes: np.ndarray) -> dict:
-    return _with_owner("seed", np.unique(window_seeds(hashes)), doc_id)
+def _seeds(ids: np.ndarray, hashes: np.ndarray, document: np.ndarray) -> dict:
+    _, owners, seeds, begins = _seed_runs(hashes, document)
+    owners, seeds = owners[begins], seeds[begins]
+    _, once = np.unique(_own(seeds, owners), return_index=True)
+    return {"seed": seeds[once].view(np.int64), "doc_id": ids[owners[once]]}
 
 
-def _windows(doc_id: int, _: list[bytes], hashes: np.ndarray, seeds: pa.Array) -> dict:
-    near = np.isin(window_seeds(hashes), seeds.to_numpy().view(np.uint64))
-    return _with_owner("window", np.unique(sequence_hashes(hashes, WINDOW)[near]), doc_id)
+def _windows(ids: np.ndarray, hashes: np.ndarray, document: np.ndarray, near: pa.ListArray) -> dict:
+    inside, owners, seeds, begins = _seed_runs(hashes, document)
+    wanted = _own(near.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(near)), near.value_lengths().to_numpy()))
+    chosen = np.isin(_own(seeds[begins], owners[begins]), wanted)[np.cumsum(begins) - 1]
+    return {"window": sequence_hashes(hashes, WINDOW)[inside[chosen]].view(np.int64), "doc_id": ids[owners[chosen]]}
 
 
 def covered_words(hashes: np.ndarray, repeated: np.ndarray) -> np.ndarray:
@@ -100,13 +135,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     firsts = stored(profiles.where(F.col("n_words") >= WINDOW).groupBy("digest")
                     .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct_texts")
 
-    seeds = _for_each_text(docs, "seed long, doc_id long", _seeds)
+    docs = docs.where("doc_id is not null")
+    seeds = _for_each_chunk(docs, "seed long, doc_id long", _seeds)
     shared = stored(seeds.groupBy("seed").agg(F.count("*").alias("holders")).where("holders > 1"), "shared_seeds")
     # A seed held by more documents than there are copies of this text is in another text too.
     near = stored(seeds.join(shared, "seed").join(firsts, F.col("doc_id") == F.col("first_id"))
                   .where("holders > copies").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")), "seeds_by_text")
 
-    windows = _for_each_text(docs.join(near, "doc_id"), "window long, doc_id long", _windows, "seeds")
+    windows = _for_each_chunk(docs.join(near, "doc_id"), "window long, doc_id long", _windows, "seeds")
     owners = (windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
               .where("owner < last").select(F.bitwise_not("window").alias("key"), "owner"))
     # The inverted key makes both sides exchange right below the join, where Spark can split a window that many texts hold.

@@ -13,7 +13,7 @@ import numpy as np
 import xxhash
 
 # Distinct words a task remembers before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
