@@ -21,6 +21,9 @@ each on their own.
 from __future__ import annotations
 
 import os
+import string
+import struct
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -39,6 +42,7 @@ CAPACITY = 2048
 GROUPS = 200
 # Pieces of at most this share of a sequence are small.
 SMALL_SHARE = 8
+_MARKS = string.punctuation.encode()
 END_OF_DOCUMENT = np.array([0], "<u4").tobytes()
 # Distinct words a task remembers before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 500_000
@@ -46,27 +50,46 @@ REMEMBERED_WORDS = 500_000
 Sequence = tuple[tuple[int, int], ...]  # (length, number of pieces of that length)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + i for i, byte in enumerate(others)}
+
+
 class _WordTokens(dict):
     """word -> its ids as little-endian 32-bit integers.
 
     The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words in a row.
+    are those of its words in a row. It lower-cases, so words come with A-Z
+    lowered. New words are frequent in large corpora: punctuation after
+    a letter or digit is a piece of its own, and words of plain lower-case letters go
+    to the vocabulary directly, which normalising would not change.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        value = self[word] = np.array(ids, "<u4").tobytes()
+        text, body = word.decode(), word.rstrip(_MARKS)
+        if body and body != word and text[len(body) - len(word) - 1].isalnum():
+            value = self[body] + self[word[len(body):]]
+        else:
+            if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+                ids = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            value = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = value
         return value
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
 
 
 @cache
