@@ -28,11 +28,10 @@ def accounts_to_warehouse(spark: SparkSession, source, table: str | None = None,
     The source here is the stored extract of the operational table; a live
     database is read with :func:`ordermill.sources.database.read_database`.
     Without ``table``, a new warehouse table is declared under the shared
-    folder. Returns the warehouse table's rows.
+    folder. Returns the rows of this run.
     """
     extracted = tables_of(spark, source).account
     if table is None:
         table = f"warehouse_account_{uuid.uuid4().hex[:12]}"
         create_table(spark, table, DDL["account"], location or f"{run_dir(spark, 'warehouse')}/account")
-    extract_to_warehouse(spark, extracted, table)
-    return spark.table(table)
+    return extract_to_warehouse(spark, extracted, table)

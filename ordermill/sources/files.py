@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Quotes inside values are doubled, and padding belongs to the value.
+_VALUES_AS_WRITTEN = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     """Header gives the names; every value is a string and empty fields are NULL."""
-    return spark.read.options(header="true", inferSchema="false").csv(path)
+    return spark.read.options(**_VALUES_AS_WRITTEN, header="true", inferSchema="false").csv(path)
 
 
 def read_csv_typed(spark: SparkSession, path: str, ddl: str | StructType, header: bool = True,
@@ -21,12 +24,11 @@ def read_csv_typed(spark: SparkSession, path: str, ddl: str | StructType, header
     schema = StructType.fromDDL(ddl) if isinstance(ddl, str) else ddl
     return (
         spark.read.schema(schema)
-        .options(header=str(header).lower(), mode=mode, quote='"', escape='"',
-                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .options(**_VALUES_AS_WRITTEN, header=str(header).lower(), mode=mode)
         .csv(path)
     )
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV and infer column types (an extra pass over the data)."""
-    return spark.read.options(header="true", inferSchema="true").csv(path)
+    return spark.read.options(**_VALUES_AS_WRITTEN, header="true", inferSchema="true").csv(path)

@@ -9,7 +9,7 @@ Rules: one row per ``a`` element in document order (``pos`` from 0 per page);
 tag and attribute names in any case; anchors inside comments or ``script`` /
 ``style`` elements are not elements; ``href`` has entities decoded, NULL when
 absent; ``text`` is the anchor's content when it is exactly one text node,
-NULL when empty or when it holds any child element. A new ``a`` start tag
+NULL when empty or when it holds any child element or comment. A new ``a`` start tag
 closes an open one, and an anchor left open ends with the page.
 """
 
@@ -67,6 +67,11 @@ class _LinkParser(HTMLParser):
             else:
                 self._parts.append(data)
 
+    def handle_comment(self, data):
+        # A comment is a node of its own, so the anchor is more than one text.
+        if self._open:
+            self._child = True
+
     def close(self):
         super().close()
         self._close()

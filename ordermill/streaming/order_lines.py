@@ -20,21 +20,15 @@ def daily_revenue(spark: SparkSession, landing: str, state: str, checkpoint: str
                   batch_hook: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Distinct lines and their revenue per ship date, however late or repeated lines arrive.
 
-    Exact repeats are removed by Spark's streaming deduplication, whose state
-    lives in the checkpoint. Because repeats may arrive arbitrarily far apart,
-    that state must remember every distinct line ever seen; it is keyed by a
-    128-bit fingerprint of the whole row (two independent 64-bit hashes) rather
-    than by the row itself, so it costs 16 bytes per line (a collision among
-    10^12 distinct lines has a chance of about 10^-15). The per-day aggregate is
+    Repeats are removed by Spark's streaming deduplication on order and line
+    number, which name a line; its state lives in the checkpoint and remembers
+    every line ever seen, as repeats may arrive arbitrarily far apart. The per-day aggregate is
     stateful too; each batch emits the days it changed, and the result table
     keeps the value from the newest batch per day, so a replayed batch rewrites
     the same values. No line is dropped for lateness: there is no watermark.
     """
     lines = file_stream(spark, landing, DDL["order_line"], max_files_per_batch=max_files_per_batch)
-    columns = [F.col(c) for c in lines.columns]
-    fingerprinted = lines.withColumns({"_fp1": F.xxhash64(F.lit(1), *columns),
-                                       "_fp2": F.xxhash64(F.lit(2), *columns)})
-    per_day = fingerprinted.dropDuplicates(["_fp1", "_fp2"]).groupBy("l_shipdate").agg(
+    per_day = lines.dropDuplicates(["l_orderkey", "l_linenumber"]).groupBy("l_shipdate").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(net_price()).cast("decimal(38,4)").alias("revenue"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -102,7 +102,7 @@ def test_conversion_failures_and_snapshot_headers(spark, tmp):
            for r in rows_of(conversion_failures(raw, {"n": "double", "b": "boolean"}))}
     assert got == {"n": (4, 1, 1), "b": (4, 1, 1)}
 
-    df = spark.createDataFrame([(1, "a")], "id INT, name STRING")
+    df = spark.createDataFrame([(1, "a")], "id INT, name STRING").coalesce(1)
     write_csv_snapshot(df, tmp, "snap", "good")
     write_csv_snapshot(df.withColumnRenamed("name", "label"), tmp, "snap", "bad")
     keys = spark.createDataFrame([("good",), ("bad",), ("missing",)], "partition_key STRING")
