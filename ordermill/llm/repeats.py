@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(_for_each_text(docs, "doc_id long, n_words long, digest binary", _profile), "text_profiles")
     firsts = stored(profiles.where(F.col("n_words") >= WINDOW).groupBy("digest")
-                    .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "distinct_texts")
+                    .agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("copies")), "distinct_texts")
 
     docs = docs.where("doc_id is not null")
     seeds = _for_each_chunk(docs, "seed long, doc_id long", _seeds)
