@@ -1,83 +1,51 @@
 """Keyed merges into stored tables (upserts), idempotent under retries.
 
-A state table keeps one row per key. Merging a batch keeps, per key, the row
-that ranks highest (or lowest) by an ordering: the merge is commutative and
-idempotent, so the result does not depend on batch order or size, and
-replaying a batch after a failure changes nothing.
-
-The table is stored in hash buckets of the key. A merge rewrites only the
-buckets the batch touches, through Spark's dynamic partition overwrite, which
-moves the new files into place when the job commits.
+A state table keeps one row per key. A rule says which: the row that ranks
+highest or lowest, or the extremes of single columns. Rules are commutative and
+idempotent, so the result does not depend on batch order or size, and replaying
+a batch after a failure changes nothing.
+
+A merge appends the batch's own best rows and leaves the stored ones alone, so
+it costs what the batch costs. The rule is applied again when the table is read,
+and now and then to replace many small parts by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from ordermill.operators.dedup import pick_per_key
-from ordermill.session import shared_dir
-
-BUCKET = "_bucket"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return False
-        raise
-
-
-def read_state(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The stored state without its bucket column; empty when nothing was merged yet."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = StructType(list(schema.fields)).add(BUCKET, IntegerType())
-    return spark.read.schema(full).parquet(path).drop(BUCKET)
-
-
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str], order: Sequence[str],
-               keep: str = "max", buckets: int = 64) -> None:
-    """Upsert ``batch`` into the state table at ``path``, keeping the best row per key."""
-    shared_dir(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    best = pick_per_key(batch, keys, order, keep).withColumn(BUCKET, bucket)
-    if _exists(spark, path):
-        touched = best.select(BUCKET).distinct()
-        current = spark.read.parquet(path).join(touched, BUCKET, "left_semi").select(best.columns)
-        best = pick_per_key(current.unionByName(best).drop(BUCKET), keys, order, keep).withColumn(BUCKET, bucket)
-        # The new buckets are computed from the old ones: cut the lineage before replacing them.
-        best = best.checkpoint(eager=True)
-    (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-
-
-def merge_columns_into(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                       rules: dict[str, str], buckets: int = 64) -> None:
-    """Upsert per-key aggregates: each column of ``rules`` merges by ``max`` or ``min``.
-
-    Both are idempotent, so replaying a batch leaves the table unchanged.
-    """
-    fns = {"max": F.max, "min": F.min}
-
-    def combine(df: DataFrame) -> DataFrame:
-        return df.groupBy(*keys).agg(*[fns[how](c).alias(c) for c, how in rules.items()])
-
-    shared_dir(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    best = combine(batch).withColumn(BUCKET, bucket)
-    if _exists(spark, path):
-        touched = best.select(BUCKET).distinct()
-        current = spark.read.parquet(path).join(touched, BUCKET, "left_semi").select(best.columns)
-        best = combine(current.unionByName(best).drop(BUCKET)).withColumn(BUCKET, bucket)
-        best = best.checkpoint(eager=True)
-    (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
+from ordermill.sinks.parts import add_part, live_parts, read_parts
+
+Rule = Callable[[DataFrame], DataFrame]
+
+# Parts a table may have before a merge replaces them by one.
+MOST_PARTS = 32
+
+
+def best_row(keys: Sequence[str], order: Sequence[str], keep: str = "max") -> Rule:
+    """Per key, the row whose ``order`` columns are greatest (``max``) or least (``min``)."""
+    return lambda rows: pick_per_key(rows, keys, order, keep)
+
+
+def extremes(keys: Sequence[str], columns: dict[str, str]) -> Rule:
+    """Per key, the ``max`` or ``min`` of each of the ``columns``."""
+    functions = {"max": F.max, "min": F.min}
+    return lambda rows: rows.groupBy(*keys).agg(*[functions[how](c).alias(c) for c, how in columns.items()])
+
+
+def merge_into(spark: SparkSession, path: str, batch: DataFrame, rule: Rule, most_parts: int = MOST_PARTS) -> None:
+    """Upsert ``batch`` into the state table at ``path``."""
+    add_part(rule(batch), path)
+    parts = live_parts(spark, path)
+    if len(parts) > most_parts:
+        add_part(rule(read_parts(spark, path, rule(batch).schema, parts)), path, replaces=parts)
+
+
+def read_state(spark: SparkSession, path: str, rule: Rule, schema: StructType | str) -> DataFrame:
+    """The stored state, one row per key; empty when nothing was merged yet."""
+    return rule(read_parts(spark, path, schema))

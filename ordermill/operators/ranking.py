@@ -1,194 +1,55 @@
 """Ranking and lag inside groups that may be too large for one task.
 
-``rank() OVER (PARTITION BY g ORDER BY v DESC)`` puts every row of a group in
-one task. When a group can hold a large share of the table (a quarter holding
-every seller), :func:`rank_desc` computes the same ranks in parallel instead:
-
-1. range-partition the rows by ``(g, v desc)`` and sort each partition, so
-   every partition holds a contiguous slice of the global order, and equal
-   ``(g, v)`` keys always land in the same partition (ties never straddle two);
-2. summarise each partition in one row (first group, last group, rows of its
-   last group, whether it holds a single group). Only a partition's first
-   group can have rows in earlier partitions, so these few rows give every
-   partition the offset of its first group: a table with one entry per
-   partition, whatever the number of groups;
-3. rank each partition's rows locally with ``mapInPandas`` and add the offset
-   to the rows of its first group.
-
-The range-partitioned rows are checkpointed so both passes see the same
-partitions and the shuffle is not repeated.
+A window over a group puts all its rows in one task. Here rows are first dealt
+into ranges of (group, value), so a large group spans many ranges and ties stay
+together. Spark's windows then run inside each range of a group, and a small
+table with one row for each range of a group carries over what comes before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from ordermill.session import shared_dir
 
-_SUMMARY = "pid INT, first_group STRING, last_group STRING, last_rows BIGINT, single BOOLEAN, has_rows BOOLEAN"
+from ordermill.session import stored
 
+_RANGE = "_range"
 
-def _same(a, b) -> bool:
-    return a == b or (pd.isna(a) and pd.isna(b))
 
+def _in_ranges(df: DataFrame, partitions: int | None, *order: Column) -> DataFrame:
+    """The rows, stored with the number of their range, as another run could draw other bounds."""
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(df.repartitionByRange(partitions, *order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
 
-def _equal(series: pd.Series, x) -> pd.Series:
-    """Element-wise ``series == x`` with NULL equal to NULL."""
-    return series.isna() if pd.isna(x) else (series == x)
 
-
-def _first_group_offsets(summaries: list) -> dict[int, int]:
-    """{partition: rows of its first group in earlier partitions}, from one summary row per partition."""
-    offsets: dict[int, int] = {}
-    carry_group, carry_rows = None, 0
-    for pid, first, last, last_rows, single, has_rows in sorted(summaries, key=lambda r: r[0]):
-        if not has_rows:
-            continue
-        offsets[pid] = carry_rows if carry_rows and first == carry_group else 0
-        if single and first == carry_group:
-            carry_rows += last_rows
-        else:
-            carry_group, carry_rows = last, last_rows
-    return offsets
+def _with_carried(rows: DataFrame, carried: DataFrame, group: str) -> DataFrame:
+    """Each row with ``_carried`` of its range of the group; null groups are a group."""
+    carried = carried.select(F.col(group).alias("_group"), F.col(_RANGE).alias("_part"), "_carried")
+    return rows.join(carried, (F.col(_RANGE) == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
 
 
 def rank_desc(df: DataFrame, group: str, value: str, rank_col: str = "rank",
               partitions: int | None = None) -> DataFrame:
     """``df`` plus ``rank_col`` = 1 + rows of the same ``group`` with a greater ``value`` (ties share)."""
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(group).asc(), F.col(value).desc())
-              .sortWithinPartitions(F.col(group).asc(), F.col(value).desc())
-              .checkpoint(eager=True))
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = last = None
-        last_rows, single, has_rows = 0, True, False
-        for batch in batches:
-            g = batch[group]
-            if g.empty:
-                continue
-            head, tail = g.iloc[0], g.iloc[-1]
-            tail_rows = int(_equal(g, tail).sum())
-            one_group = bool(g.nunique(dropna=False) == 1)
-            if not has_rows:
-                first, last, last_rows, single, has_rows = head, tail, tail_rows, one_group, True
-            elif one_group and _same(head, last):
-                last_rows += tail_rows
-            else:
-                single = False
-                last_rows = tail_rows
-                last = tail
-        key = (lambda x: None if x is None or (not isinstance(x, str) and pd.isna(x)) else str(x))
-        yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first_group": [key(first)],
-                            "last_group": [key(last)], "last_rows": [last_rows], "single": [single],
-                            "has_rows": [has_rows]})
-
-    summaries = [tuple(r) for r in ranged.select(group).mapInPandas(summarise, _SUMMARY).collect()]
-    offsets = _first_group_offsets(summaries)
-    schema = StructType(list(df.schema.fields) + [StructField(rank_col, IntegerType(), False)])
-
-    def rank_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        offset = offsets.get(TaskContext.get().partitionId(), 0)
-        seen: dict = {}     # rows of each group already ranked in earlier batches of this partition
-        carry = None        # (group, value, rank) of the last row of the previous batch
-        first_group = None
-        for batch in batches:
-            if batch.empty:
-                yield batch.assign(**{rank_col: pd.Series([], dtype="int32")})
-                continue
-            g, v = batch[group], batch[value]
-            if first_group is None:
-                first_group = (g.iloc[0],)
-            groups = pd.unique(g)
-            before = g.map({x: seen.get(x, 0) for x in groups}).fillna(0).astype("int64")
-            position = g.groupby(g, sort=False, dropna=False).cumcount().astype("int64") + 1 + before
-            same_value = (v == v.shift()) | (v.isna() & v.shift().isna())
-            same_group = (g == g.shift()) | (g.isna() & g.shift().isna())
-            new_run = ~(same_group & same_value)
-            new_run.iloc[0] = True
-            rank = position.where(new_run).ffill().astype("int64")
-            rank = rank + _equal(g, first_group[0]).astype("int64") * offset
-            if carry is not None and _same(g.iloc[0], carry[0]) and _same(v.iloc[0], carry[1]):
-                rank = rank.where(new_run.cumsum() != 1, carry[2])
-            for x, cnt in g.value_counts(dropna=False).items():
-                seen[x] = seen.get(x, 0) + int(cnt)
-            carry = (g.iloc[-1], v.iloc[-1], int(rank.iloc[-1]))
-            yield batch.assign(**{rank_col: rank.astype("int32").values})
-
-    return ranged.mapInPandas(rank_partition, schema)
+    rows = _in_ranges(df, partitions, F.asc(group), F.desc(value))
+    earlier = Window.partitionBy(group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(group, _RANGE).agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_carried", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    inside = F.rank().over(Window.partitionBy(_RANGE, group).orderBy(F.desc(value)))
+    ranked = _with_carried(rows.withColumn("_rank", inside), before, group)
+    return ranked.select(*df.columns, (F.col("_rank") + F.col("_carried")).cast("int").alias(rank_col))
 
 
 def previous_in_group(df: DataFrame, group: str, order: str, value: str, prev_col: str,
                       partitions: int | None = None) -> DataFrame:
     """``df`` plus ``prev_col`` = ``value`` of the previous row of the same ``group`` by ``order``.
 
-    The parallel form of ``lag(value) OVER (PARTITION BY group ORDER BY order)``:
-    rows are range-partitioned by (group, order) and sorted, each partition
-    reports its last row, and a partition's first row takes its previous value
-    from the nearest earlier non-empty partition when that one ends in the same
-    group. A group may span any number of partitions. Rows tied on (group, order)
-    follow the sort, so ``order`` should be unique within a group.
+    ``order`` should be unique within a group and not null.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(group).asc(), F.col(order).asc())
-              .sortWithinPartitions(F.col(group).asc(), F.col(order).asc())
-              .checkpoint(eager=True))
-    g_type = df.schema[group].dataType.simpleString()
-    v_type = df.schema[value].dataType.simpleString()
-    summary_schema = f"pid INT, first_group {g_type}, last_group {g_type}, last_value {v_type}, has_rows BOOLEAN"
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = last = last_value = None
-        has_rows = False
-        for batch in batches:
-            if batch.empty:
-                continue
-            if not has_rows:
-                first, has_rows = batch[group].iloc[0], True
-            last, last_value = batch[group].iloc[-1], batch[value].iloc[-1]
-        yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first_group": [first],
-                            "last_group": [last], "last_value": [last_value], "has_rows": [has_rows]})
-
-    summaries = sorted((tuple(r) for r in ranged.select(group, value).mapInPandas(summarise, summary_schema)
-                        .collect()), key=lambda r: r[0])
-    carried: dict[int, object] = {}
-    before = None
-    for pid, first, last, last_value, has_rows in summaries:
-        if not has_rows:
-            continue
-        if before is not None and _same(before[0], first):
-            carried[pid] = before[1]
-        before = (last, last_value)
-    schema = StructType(list(df.schema.fields) + [StructField(prev_col, df.schema[value].dataType, True)])
-
-    def shift_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        tail = None
-        for batch in batches:
-            if batch.empty:
-                yield batch.assign(**{prev_col: pd.Series([], dtype=object)})
-                continue
-            g, v = batch[group], batch[value]
-            prev = v.astype(object).shift(1)
-            same_group = (g == g.shift()) | (g.isna() & g.shift().isna())
-            prev = prev.where(same_group, None)
-            if tail is not None:
-                prev.iloc[0] = tail[1] if _same(tail[0], g.iloc[0]) else None
-            elif pid in carried:
-                prev.iloc[0] = carried[pid]
-            else:
-                prev.iloc[0] = None
-            tail = (g.iloc[-1], v.iloc[-1])
-            yield batch.assign(**{prev_col: prev.values})
-
-    return ranged.mapInPandas(shift_partition, schema)
+    rows = _in_ranges(df, partitions, F.asc(group), F.asc(order))
+    last = (rows.groupBy(group, _RANGE).agg(F.max_by(value, order).alias("_last"))
+            .withColumn("_carried", F.lag("_last").over(Window.partitionBy(group).orderBy(_RANGE))))
+    inside = Window.partitionBy(_RANGE, group).orderBy(order)
+    shifted = _with_carried(rows.withColumns({"_nth": F.row_number().over(inside), "_previous": F.lag(value).over(inside)}),
+                            last, group)
+    return shifted.select(*df.columns, F.when(F.col("_nth") == 1, F.col("_carried")).otherwise(F.col("_previous")).alias(prev_col))

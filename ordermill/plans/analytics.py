@@ -18,24 +18,20 @@ D = "double"
 def nation_pair_trade_volume(spark: SparkSession, source) -> DataFrame:
     """Shipped revenue and line count per seller nation, customer nation and ship year.
 
-    Lines are first summed per (order, seller, year), which shrinks the fact
-    before it meets the order and customer tables.
+    Orders meet their customers first, so the lines are shuffled for the order
+    and the seller only, and are summed map-side into the few nation pairs.
     """
     t = tables_of(spark, source)
-    per_order = (
-        t.order_line.groupBy("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("l_year"))
-        .agg(F.sum(net_price()).alias("revenue"), F.count(F.lit(1)).alias("lines"))
-    )
     sellers = t.seller.join(t.trade_nation, F.col("s_nationkey") == F.col("n_nationkey")).select(
         "s_suppkey", F.col("n_name").alias("s_nation"))
     customers = t.account.join(t.trade_nation, F.col("c_nationkey") == F.col("n_nationkey")).select(
         "c_custkey", F.col("n_name").alias("c_nation"))
+    orders = t.purchase_order.join(customers, F.col("o_custkey") == F.col("c_custkey")).select("o_orderkey", "c_nation")
     return (
-        per_order.join(t.purchase_order.select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"))
-        .join(customers, F.col("o_custkey") == F.col("c_custkey"))
+        t.order_line.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(sellers, F.col("l_suppkey") == F.col("s_suppkey"))
-        .groupBy("s_nation", "c_nation", "l_year")
-        .agg(F.sum("revenue").cast(D).alias("revenue"), F.sum("lines").cast("bigint").alias("lines"))
+        .groupBy("s_nation", "c_nation", F.year("l_shipdate").alias("l_year"))
+        .agg(F.sum(net_price()).cast(D).alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
 
 
@@ -211,9 +207,9 @@ def order_line_arrays(spark: SparkSession, source, index: int = 1, hot_value: in
     many quantities equal ``hot_value``, ``big_qtys`` the quantities above
     ``threshold`` in order. Lists are built per order, which is small.
     """
-    lines = tables_of(spark, source).order_line.distinct()
+    lines = tables_of(spark, source).order_line
     packed = lines.groupBy("l_orderkey").agg(
-        F.array_sort(F.collect_list(F.struct(
+        F.array_sort(F.collect_set(F.struct(
             F.col("l_linenumber"), F.col("l_quantity").cast("int").alias("q"), F.col("l_partkey")))).alias("rows"))
     qty = F.transform("rows", lambda r: r["q"])
     parts = F.array_distinct(F.transform("rows", lambda r: r["l_partkey"]))

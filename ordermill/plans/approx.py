@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.plans.marts import orders_with_customer
 from ordermill.tables import tables_of
 
 QUANTILES = [0.25, 0.5, 0.75, 0.99]
@@ -54,10 +55,7 @@ def part_month_distincts(spark: SparkSession, source, lg_config_k: int = 12) ->
     t = tables_of(spark, source)
     lines = (
         t.order_line.select("l_orderkey", "l_partkey", "l_suppkey")
-        .join(t.purchase_order.select("o_orderkey", "o_custkey", "o_orderdate"),
-              F.col("l_orderkey") == F.col("o_orderkey"), "left")
-        .join(t.account.select("c_custkey", F.col("c_name").alias("customer_name")),
-              F.col("o_custkey") == F.col("c_custkey"), "left")
+        .join(orders_with_customer(t), F.col("l_orderkey") == F.col("o_orderkey"), "left")
         .join(t.product.select("p_partkey", F.col("p_name").alias("part_name")),
               F.col("l_partkey") == F.col("p_partkey"), "left")
         .join(t.seller.select("s_suppkey", F.col("s_name").alias("supplier_name")),

@@ -16,7 +16,7 @@ from ordermill.functions import (array_count, array_filter_above, array_get, exa
                                  shift_date, year_text)
 from ordermill.operators import materialize
 from ordermill.operators.joins import not_in
-from ordermill.session import run_dir
+from ordermill.session import run_dir, stored
 from ordermill.sinks.tables import store_as_table
 from ordermill.tables import tables_of
 
@@ -228,11 +228,14 @@ SUBQUERY_SCALAR_SQL = "SELECT * FROM purchase_order WHERE o_totalprice > (SELECT
 
 
 def subquery_correlated(spark: SparkSession, source) -> DataFrame:
-    """Lines whose quantity exceeds their part's mean quantity (aggregated once, joined back)."""
+    """Lines whose quantity exceeds their part's mean quantity (aggregated once, joined back).
+
+    The aggregate is stored first: Spark then splits the lines of a part that holds many of them.
+    """
     lines = _t(spark, source).order_line
     per_part = lines.groupBy(F.col("l_partkey").alias("_p")).agg(
         F.sum("l_quantity").alias("_s"), F.count("l_quantity").alias("_n"))
-    return (lines.join(per_part, F.col("l_partkey") == F.col("_p"))
+    return (lines.join(stored(per_part, "part_quantities"), F.col("l_partkey") == F.col("_p"))
             .where(F.col("l_quantity") * F.col("_n") > F.col("_s")).drop("_p", "_s", "_n"))
 
 
@@ -545,8 +548,8 @@ FN_MONTH_SQL = "SELECT CAST(month(o_orderdate) AS INTEGER), COUNT(*) FROM purcha
 
 
 def _quantities(spark, source) -> DataFrame:
-    lines = _t(spark, source).order_line.distinct()
-    packed = lines.groupBy("l_orderkey").agg(F.array_sort(F.collect_list(F.struct(
+    lines = _t(spark, source).order_line
+    packed = lines.groupBy("l_orderkey").agg(F.array_sort(F.collect_set(F.struct(
         "l_linenumber", F.col("l_quantity").cast("int").alias("q"), "l_partkey"))).alias("rows"))
     return packed.select("l_orderkey", F.transform("rows", lambda r: r["q"]).alias("quantities"),
                          F.transform("rows", lambda r: r["l_partkey"]).alias("parts"))

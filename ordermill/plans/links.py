@@ -20,12 +20,12 @@ def link_hosts(spark: SparkSession, source) -> DataFrame:
     """Links per target host, from the latest fetch of each URL only.
 
     ``links`` counts absolute http(s) links to the host; ``pages`` counts the
-    distinct page URLs linking to it. The latest fetch per URL is chosen before
-    parsing, so refetched pages are parsed once.
+    distinct page URLs linking to it. The latest fetch per URL is chosen from the
+    small columns, and only these pages are parsed.
     """
     pages = tables_of(spark, source).scraped_page
-    latest = pick_per_key(pages.select("url", "fetched_at", "page_id", "html"), ["url"], ["fetched_at", "page_id"])
-    links = extract_links(latest).join(latest.select("page_id", "url"), "page_id")
+    latest = pick_per_key(pages.select("url", "fetched_at", "page_id"), ["url"], ["fetched_at", "page_id"])
+    links = extract_links(pages.join(latest.select("page_id"), "page_id", "left_semi"), with_url=True)
     return (
         links.withColumn("host", host_of("href")).where(F.col("host").isNotNull())
         .groupBy("host").agg(F.count(F.lit(1)).alias("links"), F.count_distinct("url").alias("pages"))

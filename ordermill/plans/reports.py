@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import exact_mean, net_price, shift_date, year_text
@@ -27,7 +27,7 @@ def _nations_in_region(t: Tables, region: str) -> DataFrame:
     """The nations of one region. A subset of the nation table, so it shares that
     table's checked size bound and is broadcast wherever it is joined."""
     regions = t.trade_region.where(F.col("r_name") == region).select("r_regionkey")
-    return F.broadcast(t.trade_nation.join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi"))
+    return t.broadcast_lookup(t.trade_nation.join(regions, F.col("n_regionkey") == F.col("r_regionkey"), "left_semi"))
 
 
 def pricing_summary(spark: SparkSession, source, as_of: str = "1998-12-01", days: int = 90) -> DataFrame:
@@ -83,7 +83,7 @@ def min_cost_supplier(spark: SparkSession, source, region: str = "EUROPE") -> Da
     )
     offers = t.partsupp.where(F.col("ps_supplycost") == lowest.scalar())
     # Nations with their region: bounded by the nation and region tables' checked sizes.
-    nations = F.broadcast(t.trade_nation.join(t.trade_region, F.col("n_regionkey") == F.col("r_regionkey")))
+    nations = t.broadcast_lookup(t.trade_nation.join(t.trade_region, F.col("n_regionkey") == F.col("r_regionkey")))
     return (
         offers.join(t.product, F.col("ps_partkey") == F.col("p_partkey"))
         .join(t.seller, F.col("ps_suppkey") == F.col("s_suppkey"))
@@ -551,18 +551,22 @@ def small_quantity_revenue(spark: SparkSession, source, brand: str = "Brand#23",
                            container: str = "MED BOX") -> DataFrame:
     """Yearly revenue (over 7 years) of lines below 20% of their part's mean quantity, for one brand and container.
 
-    The per-part mean is an aggregate joined back, and the comparison
-    ``q < 0.2 * sum / n`` is evaluated exactly as ``5 * q * n < sum``.
+    Lines are first summed per part and quantity, which leaves few rows of even
+    the most frequent part. The comparison ``q < 0.2 * sum / n`` is evaluated
+    exactly as ``5 * q * n < sum``.
     """
     t = tables_of(spark, source)
     parts = t.product.where((F.col("p_brand") == brand) & (F.col("p_container") == container)).select("p_partkey")
-    lines = t.order_line.join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi").select(
-        "l_partkey", "l_quantity", "l_extendedprice")
-    per_part = lines.groupBy(F.col("l_partkey").alias("part")).agg(
-        F.sum("l_quantity").alias("qty_sum"), F.count(F.lit(1)).alias("qty_n"))
-    small = lines.join(per_part, F.col("l_partkey") == F.col("part")).where(
-        F.lit(5) * F.col("l_quantity") * F.col("qty_n") < F.col("qty_sum"))
-    return small.agg((F.sum("l_extendedprice").cast(D) / F.lit(7.0)).alias("avg_yearly"))
+    by_quantity = (
+        t.order_line.join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+        .groupBy("l_partkey", "l_quantity").agg(F.count(F.lit(1)).alias("lines"), F.sum("l_extendedprice").alias("price"))
+    )
+    part = Window.partitionBy("l_partkey")
+    small = by_quantity.select(
+        "l_quantity", "price", F.sum("lines").over(part).alias("qty_n"),
+        F.sum(F.col("l_quantity") * F.col("lines")).over(part).alias("qty_sum"),
+    ).where(F.lit(5) * F.col("l_quantity") * F.col("qty_n") < F.col("qty_sum"))
+    return small.agg((F.sum("price").cast(D) / F.lit(7.0)).alias("avg_yearly"))
 
 
 SMALL_QUANTITY_REVENUE_SQL = """

@@ -15,16 +15,20 @@ def _observations(spark: SparkSession, source) -> DataFrame:
     return tables_of(spark, source).weather_obs
 
 
-def quality_passed(obs: DataFrame) -> DataFrame:
-    """Distinct rows with a real ``yyyyMMdd`` date (typed) and no failed quality flag."""
+def valid_rows(obs: DataFrame) -> DataFrame:
+    """Rows with a real ``yyyyMMdd`` date (typed) and no failed quality flag, repeats included."""
     return (
         obs.where(F.col("q_flag").isNull())
         .withColumn("obs_date", parse_yyyymmdd("obs_date"))
         .where(F.col("obs_date").isNotNull())
-        .distinct()
     )
 
 
+def quality_passed(obs: DataFrame) -> DataFrame:
+    """Distinct rows with a real ``yyyyMMdd`` date (typed) and no failed quality flag."""
+    return valid_rows(obs).distinct()
+
+
 def quality_report(spark: SparkSession, source) -> DataFrame:
     """Per station and element: rows, failed quality checks, bad dates and exact repeats.
 
@@ -73,7 +77,7 @@ FROM ok GROUP BY 1, 2 HAVING COUNT(*) FILTER (WHERE element IN ('PRCP', 'TMAX',
 
 def daily_pivot(spark: SparkSession, source) -> DataFrame:
     """One row per station and day with each element's value (the largest if several differ)."""
-    rows = quality_passed(_observations(spark, source))
+    rows = valid_rows(_observations(spark, source))
     return rows.groupBy("station_id", "obs_date").agg(
         *[F.max(F.when(F.col("element") == e, F.col("value"))).alias(e.lower()) for e in ELEMENTS])
 

@@ -87,17 +87,20 @@ def links_of(html: str) -> list[tuple[str | None, str | None]]:
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        ids, pos, hrefs, texts = [], [], [], []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
+        rows, pos, hrefs, texts = [], [], [], []
+        for row, html in enumerate(batch["html"]):
             for i, (href, text) in enumerate(links_of(html)):
-                ids.append(page_id)
+                rows.append(row)
                 pos.append(i)
                 hrefs.append(href)
                 texts.append(text)
-        yield pd.DataFrame({"page_id": pd.Series(ids, dtype="int64"), "pos": pd.Series(pos, dtype="int32"),
-                            "href": pd.Series(hrefs, dtype=object), "text": pd.Series(texts, dtype=object)})
+        page = batch.drop(columns="html").iloc[rows].reset_index(drop=True)
+        yield page.assign(pos=pd.Series(pos, dtype="int32"), href=pd.Series(hrefs, dtype=object),
+                          text=pd.Series(texts, dtype=object))
 
 
-def extract_links(pages: DataFrame) -> DataFrame:
-    """``page_id, pos, href, text`` for every anchor of every page."""
+def extract_links(pages: DataFrame, with_url: bool = False) -> DataFrame:
+    """``page_id, pos, href, text`` for every anchor of every page, and the page's own ``url`` if asked for."""
+    if with_url:
+        return pages.select("page_id", "url", "html").mapInPandas(_extract, f"{LINK_SCHEMA}, url STRING")
     return pages.select("page_id", "html").mapInPandas(_extract, LINK_SCHEMA)

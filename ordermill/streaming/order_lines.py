@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import net_price
-from ordermill.operators.merge import merge_into, read_state
+from ordermill.operators.merge import best_row, merge_into, read_state
 from ordermill.schemas import DDL
 from ordermill.streaming.runner import file_stream
 
@@ -27,13 +27,13 @@ def daily_revenue(spark: SparkSession, landing: str, state: str, checkpoint: str
     keeps the value from the newest batch per day, so a replayed batch rewrites
     the same values. No line is dropped for lateness: there is no watermark.
     """
+    newest = best_row(["l_shipdate"], ["batch_id"])
     lines = file_stream(spark, landing, DDL["order_line"], max_files_per_batch=max_files_per_batch)
     per_day = lines.dropDuplicates(["l_orderkey", "l_linenumber"]).groupBy("l_shipdate").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(net_price()).cast("decimal(38,4)").alias("revenue"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, state, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                   ["l_shipdate"], ["batch_id"])
+        merge_into(spark, state, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), newest)
 
     query = (per_day.writeStream.outputMode("update")
              .foreachBatch(lambda b, i: (handle(b, i), batch_hook(b, i) if batch_hook else None))
@@ -42,5 +42,5 @@ def daily_revenue(spark: SparkSession, landing: str, state: str, checkpoint: str
         query.awaitTermination()
     finally:
         query.stop()
-    return read_state(spark, state, RESULT_SCHEMA).select(
+    return read_state(spark, state, newest, RESULT_SCHEMA).select(
         "l_shipdate", "lines", F.col("revenue").cast("double").alias("revenue"))

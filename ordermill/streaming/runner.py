@@ -27,7 +27,12 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     raises, the run stops and the next run replays that batch.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        handler(batch, batch_id)
+        # Handlers use a batch more than once.
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
         if batch_hook:
             batch_hook(batch, batch_id)
 

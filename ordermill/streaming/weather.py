@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.merge import merge_columns_into, read_state
+from ordermill.operators.merge import extremes, merge_into, read_state
 from ordermill.schemas import DDL
 from ordermill.sources.weather import split_valid
 from ordermill.streaming.runner import file_stream, run_available, write_batch_partition
@@ -23,6 +23,7 @@ def daily_extremes(spark: SparkSession, landing: str, state: str, quarantine: st
     Lines with unparsable dates go to the quarantine table. Max and min merge
     idempotently, so repeats and replayed batches do not change the result.
     """
+    daily = extremes(["station_id", "obs_date"], {"tmax": "max", "tmin": "min"})
     stream = file_stream(spark, landing, DDL["weather_obs"], max_files_per_batch=max_files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -32,7 +33,7 @@ def daily_extremes(spark: SparkSession, landing: str, state: str, quarantine: st
             "station_id", "obs_date",
             F.when(F.col("element") == "TMAX", F.col("value")).alias("tmax"),
             F.when(F.col("element") == "TMIN", F.col("value")).alias("tmin"))
-        merge_columns_into(spark, state, temps, ["station_id", "obs_date"], {"tmax": "max", "tmin": "min"})
+        merge_into(spark, state, temps, daily)
 
     run_available(stream, handle, checkpoint, batch_hook)
-    return read_state(spark, state, RESULT_SCHEMA)
+    return read_state(spark, state, daily, RESULT_SCHEMA)

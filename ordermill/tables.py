@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import broadcast_if_within
 from ordermill.schemas import DDL, schema
 
 # Lookup tables that stay small whatever the data volume (countries and
@@ -29,7 +28,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
-        self._checked: set[str] = set()
+        self._within: dict[str, bool] = {}
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: dict[str, str], root: str | None = None) -> "Tables":
@@ -50,20 +49,26 @@ class Tables:
             if name in DDL:
                 reader = reader.schema(schema(name))
             self._frames[name] = reader.parquet(self.path(name))
-        if name in SMALL_DIMENSIONS and name not in self._checked:
-            self._frames[name] = self._bounded_broadcast(name)
-            self._checked.add(name)
+        if name in SMALL_DIMENSIONS and name not in self._within:
+            self._within[name] = self._is_within_bound(name)
+            if self._within[name]:
+                self._frames[name] = F.broadcast(self._frames[name])
         return self._frames[name]
 
-    def _bounded_broadcast(self, name: str) -> DataFrame:
-        """Broadcast a small dimension only after a run-time check bounds its rows."""
-        df = self._frames[name]
+    def _is_within_bound(self, name: str) -> bool:
+        """Whether a small dimension has no more rows than its bound; reads one row more at most."""
+        df, bound = self._frames[name], SMALL_DIMENSIONS[name]
         if self.root is None:
-            return broadcast_if_within(df, SMALL_DIMENSIONS[name])
+            return df.limit(bound + 1).count() <= bound
         key = (self.spark.sparkContext.applicationId, self.path(name))
         if key not in _WITHIN_BOUND:
-            _WITHIN_BOUND[key] = df.limit(SMALL_DIMENSIONS[name] + 1).count() <= SMALL_DIMENSIONS[name]
-        return F.broadcast(df) if _WITHIN_BOUND[key] else df
+            _WITHIN_BOUND[key] = df.limit(bound + 1).count() <= bound
+        return _WITHIN_BOUND[key]
+
+    def broadcast_lookup(self, df: DataFrame) -> DataFrame:
+        """``df``, which has no more rows than the nation table, broadcast if that table met its bound."""
+        self["trade_nation"]
+        return F.broadcast(df) if self._within["trade_nation"] else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -67,12 +67,13 @@ def test_latest_is_order_and_batch_free(spark, payloads, tmp):
     listings = ex.typed_listings(payloads.exchange_payload, ["payload_id", "fetched_at"])
     whole = sorted(tuple(r) for r in rows_of(exchange.latest_listing(listings)))
     assert [(r[0], r[-1]) for r in whole] == [("ex1", 2), ("ex2", 1), ("ex3", 7)]
-    from ordermill.operators.merge import merge_into, read_state
+    from ordermill.operators.merge import best_row, merge_into, read_state
+    latest = best_row(["id"], exchange.LATEST_ORDER)
     for order in ([7, 6, 5, 4, 3, 2, 1], [1, 2, 3, 4, 5, 6, 7, 2, 2]):
         path = f"{tmp}/state{order[0]}"
         for pid in order:
-            merge_into(spark, path, listings.where(f"payload_id = {pid}"), ["id"], exchange.LATEST_ORDER, buckets=4)
-        state = read_state(spark, path, listings.schema).select(*LISTING_COLUMNS, "payload_id")
+            merge_into(spark, path, listings.where(f"payload_id = {pid}"), latest, most_parts=3)
+        state = read_state(spark, path, latest, listings.schema).select(*LISTING_COLUMNS, "payload_id")
         assert sorted(tuple(r) for r in rows_of(state)) == whole
 
 

@@ -44,7 +44,7 @@ def test_large_groups_are_never_one_task(spark, sf):
     top = plan_of(analytics.top_customers_per_nation(spark, sf))
     assert "WindowGroupLimit" in top and "Partial" in top
     quarterly = plan_of(analytics.supplier_quarterly_revenue(spark, sf))
-    assert "Window [" not in quarterly and "MapInPandas" in quarterly
+    assert "windowspecdefinition(_range" in quarterly and "MapInPandas" not in quarterly
 
 
 def test_first_and_latest_rows_combine_map_side(spark, sf):

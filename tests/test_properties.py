@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.dedup import first_by_key, pick_per_key
-from ordermill.operators.merge import merge_into, read_state
+from ordermill.operators.merge import best_row, merge_into, read_state
 from ordermill.operators.ranking import rank_desc
 
 ROWS = st.lists(
@@ -21,13 +21,13 @@ SETTINGS = settings(max_examples=5, deadline=None, suppress_health_check=list(He
 def test_merge_is_batch_and_order_free(spark, tmp_path_factory, rows, split):
     df = spark.createDataFrame(rows, "k STRING, v INT, seq BIGINT")
     expected = sorted((tuple(r) for r in pick_per_key(df, ["k"], ["v", "seq"]).collect()), key=repr)
-    path = str(tmp_path_factory.mktemp("state"))
+    path, rule = str(tmp_path_factory.mktemp("state")), best_row(["k"], ["v", "seq"])
     batches = [rows[i::split] for i in range(split)]
     for batch in reversed(batches):
         if batch:
-            merge_into(spark, path, spark.createDataFrame(batch, df.schema), ["k"], ["v", "seq"], buckets=3)
-    merge_into(spark, path, spark.createDataFrame(batches[0], df.schema), ["k"], ["v", "seq"], buckets=3)
-    assert sorted((tuple(r) for r in read_state(spark, path, df.schema).collect()), key=repr) == expected
+            merge_into(spark, path, spark.createDataFrame(batch, df.schema), rule, most_parts=2)
+    merge_into(spark, path, spark.createDataFrame(batches[0], df.schema), rule, most_parts=2)
+    assert sorted((tuple(r) for r in read_state(spark, path, rule, df.schema).collect()), key=repr) == expected
 
 
 @SETTINGS
