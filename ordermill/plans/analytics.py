@@ -3,7 +3,7 @@ customer rankings, revenue trends, account summaries and per-order list views.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import (array_count, array_filter_above, array_get, exact_mean, month_start,
@@ -291,3 +291,29 @@ FROM (SELECT l_orderkey, MAX(l_receiptdate) AS last_receipt FROM order_line
 JOIN purchase_order ON l_orderkey = o_orderkey
 GROUP BY 1, 2
 """
+
+
+def cohort_retention(spark: SparkSession, source) -> DataFrame:
+    """Per month of first order and months since, how many of these customers ordered, and their share."""
+    def month_number(column: str) -> Column:
+        return F.year(column) * 12 + F.month(column)
+
+    months = (tables_of(spark, source).purchase_order.where(F.col("o_custkey").isNotNull())
+              .select("o_custkey", month_start("o_orderdate").alias("month")).distinct())
+    # A customer has one row for each month with orders.
+    since = months.withColumn("cohort", F.min("month").over(Window.partitionBy("o_custkey")))
+    active = since.groupBy("cohort", (month_number("month") - month_number("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"))
+    # Everyone orders in the first month.
+    size = F.max("customers").over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_since", size.alias("cohort_size"), "customers",
+                         (F.col("customers") / size).alias("retention"))
+
+
+COHORT_RETENTION_SQL = """
+WITH first AS (SELECT o_custkey, date_trunc('month', MIN(o_orderdate))::DATE AS cohort FROM purchase_order GROUP BY 1),
+active AS (SELECT cohort, CAST(datediff('month', cohort, o_orderdate) AS INTEGER) AS months_since,
+                  COUNT(DISTINCT o_custkey) AS customers FROM purchase_order JOIN first USING (o_custkey) GROUP BY 1, 2),
+size AS (SELECT cohort, COUNT(*) AS cohort_size FROM first GROUP BY 1)
+SELECT cohort, months_since, cohort_size, customers, customers / cohort_size AS retention FROM active JOIN size USING (cohort)
+"""

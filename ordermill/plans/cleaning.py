@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import quality as q
 from ordermill.operators.dedup import first_by_key
-from ordermill.schemas import DDL
 from ordermill.session import run_dir
-from ordermill.sources.files import read_csv_typed
+from ordermill.sinks.parts import add_part, live_parts
 from ordermill.tables import tables_of
 
 PURCHASE_COLUMNS = ["Customer_ID", "Customer_Name", "Age", "Gender", "Purchase_Amount", "Purchase_Date"]
@@ -30,9 +29,7 @@ UPPER_BOUNDS = {"Age": 100, "Purchase_Amount": 1000}
 
 
 def load_purchases(spark: SparkSession, source) -> DataFrame:
-    """The purchases export: a CSV file or folder (read with the declared types) or the stored table."""
-    if isinstance(source, str) and (source.endswith(".csv") or "/csv" in source):
-        return read_csv_typed(spark, source, DDL["purchase_log"])
+    """The purchases export. To clean a CSV export, pass ``Tables`` that hold its rows as ``purchase_log``."""
     return tables_of(spark, source).purchase_log
 
 
@@ -101,6 +98,17 @@ def clean_purchases(spark: SparkSession, source, target: str | None = None, gate
     return _store(spark, clean(raw, "first"), "clean_purchases", target)
 
 
+def load_delivery(spark: SparkSession, delivery: DataFrame, target: str, report_dir: str) -> None:
+    """Replace the table at ``target`` by the cleaned rows of ``delivery``, if that passes its quality rules.
+
+    The report is stored in any case. A failing rule then raises
+    :class:`ordermill.operators.quality.QualityGateError`, and the table stays
+    as it was. Read it with :func:`ordermill.sinks.parts.read_parts`.
+    """
+    q.gate(_store(spark, quality_report(delivery), "purchase_quality_report", report_dir))
+    add_part(clean(delivery), target, replaces=live_parts(spark, target))
+
+
 def clean_purchases_distinct(spark: SparkSession, source) -> DataFrame:
     """Cleaning with whole-row deduplication (row position ignored) instead of first per customer."""
     return clean(load_purchases(spark, source), "distinct")

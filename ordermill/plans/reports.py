@@ -603,3 +603,125 @@ FROM (SELECT l_orderkey, SUM(l_quantity) AS qty FROM order_line GROUP BY l_order
 JOIN purchase_order ON l_orderkey = o_orderkey JOIN account ON o_custkey = c_custkey
 ORDER BY o_totalprice, o_orderdate, o_orderkey LIMIT 100
 """
+
+
+# Brand, containers, quantities and largest size of each kind of goods; bounds are inclusive.
+DISCOUNTED_GOODS = [
+    ("Brand#12", ["SM CASE", "SM BOX", "SM PACK", "SM PKG"], (1, 11), 5),
+    ("Brand#23", ["MED BAG", "MED BOX", "MED PKG", "MED PACK"], (10, 20), 10),
+    ("Brand#34", ["LG CASE", "LG BOX", "LG PACK", "LG PKG"], (20, 30), 15),
+]
+
+
+def discounted_revenue(spark: SparkSession, source) -> DataFrame:
+    """Revenue from air-shipped, personally delivered lines of three kinds of goods; NULL if there are none."""
+    t = tables_of(spark, source)
+    wanted = F.lit(False)
+    for brand, containers, quantities, size in DISCOUNTED_GOODS:
+        wanted |= ((F.col("p_brand") == brand) & F.col("p_container").isin(containers)
+                   & F.col("l_quantity").between(*quantities) & F.col("p_size").between(1, size))
+    lines = t.order_line.where(F.col("l_shipmode").isin("AIR", "REG AIR") & (F.col("l_shipinstruct") == "DELIVER IN PERSON"))
+    return (lines.join(t.product, (F.col("l_partkey") == F.col("p_partkey")) & wanted)
+            .agg(F.sum(net_price()).cast(D).alias("revenue")))
+
+
+DISCOUNTED_REVENUE_SQL = """
+SELECT CAST(SUM(l_extendedprice * (1 - l_discount)) AS DOUBLE) AS revenue FROM order_line JOIN product ON l_partkey = p_partkey
+WHERE l_shipmode IN ('AIR', 'REG AIR') AND l_shipinstruct = 'DELIVER IN PERSON' AND (
+  (p_brand = 'Brand#12' AND p_container IN ('SM CASE', 'SM BOX', 'SM PACK', 'SM PKG')
+   AND l_quantity BETWEEN 1 AND 11 AND p_size BETWEEN 1 AND 5)
+  OR (p_brand = 'Brand#23' AND p_container IN ('MED BAG', 'MED BOX', 'MED PKG', 'MED PACK')
+      AND l_quantity BETWEEN 10 AND 20 AND p_size BETWEEN 1 AND 10)
+  OR (p_brand = 'Brand#34' AND p_container IN ('LG CASE', 'LG BOX', 'LG PACK', 'LG PKG')
+      AND l_quantity BETWEEN 20 AND 30 AND p_size BETWEEN 1 AND 15))
+"""
+
+
+def _sellers_of_nation(t: Tables, nation: str) -> DataFrame:
+    nations = t.broadcast_lookup(t.trade_nation.where(F.col("n_name") == nation))
+    return t.seller.join(nations, F.col("s_nationkey") == F.col("n_nationkey"), "left_semi")
+
+
+def excess_stock_suppliers(spark: SparkSession, source, prefix: str = "forest", nation: str = "CANADA",
+                           start: str = "1994-01-01") -> DataFrame:
+    """Sellers of ``nation`` with more stock of a part than half of what they shipped of it in the year from ``start``.
+
+    Only parts whose name begins with ``prefix`` (in any case) count, and only offers that shipped in that year.
+    """
+    t = tables_of(spark, source)
+    parts = t.product.where(F.col("p_name").ilike(f"{prefix}%")).select("p_partkey")
+    first = F.lit(start).cast("date")
+    shipped = (t.order_line.where((F.col("l_shipdate") >= first) & (F.col("l_shipdate") < F.add_months(first, 12)))
+               .groupBy("l_partkey", "l_suppkey").agg(F.sum("l_quantity").alias("shipped")))
+    excess = (t.partsupp.join(parts, F.col("ps_partkey") == F.col("p_partkey"), "left_semi")
+              .join(shipped, (F.col("ps_partkey") == F.col("l_partkey")) & (F.col("ps_suppkey") == F.col("l_suppkey")))
+              .where(2 * F.col("ps_availqty") > F.col("shipped")))
+    return (_sellers_of_nation(t, nation).join(excess, F.col("s_suppkey") == F.col("ps_suppkey"), "left_semi")
+            .select("s_suppkey", "s_name", "s_address").orderBy("s_name", "s_suppkey"))
+
+
+EXCESS_STOCK_SUPPLIERS_SQL = """
+SELECT s_suppkey, s_name, s_address FROM seller JOIN trade_nation ON s_nationkey = n_nationkey
+WHERE n_name = 'CANADA' AND s_suppkey IN (
+  SELECT ps_suppkey FROM partsupp WHERE ps_partkey IN (SELECT p_partkey FROM product WHERE p_name ILIKE 'forest%')
+    AND ps_availqty > (SELECT 0.5 * SUM(l_quantity) FROM order_line WHERE l_partkey = ps_partkey AND l_suppkey = ps_suppkey
+                       AND l_shipdate >= DATE '1994-01-01' AND l_shipdate < DATE '1995-01-01'))
+ORDER BY s_name, s_suppkey
+"""
+
+
+def waiting_suppliers(spark: SparkSession, source, nation: str = "SAUDI ARABIA") -> DataFrame:
+    """Sellers of ``nation`` that alone were late in finished orders with several sellers, with their late lines.
+
+    One aggregation over the lines tells both: an order has several sellers if
+    the smallest and greatest differ, and one late seller if those of the late lines agree.
+    """
+    t = tables_of(spark, source)
+    late_seller = F.when(F.col("l_receiptdate") > F.col("l_commitdate"), F.col("l_suppkey"))
+    waited = (
+        t.order_line.groupBy("l_orderkey")
+        .agg(F.min("l_suppkey").alias("least"), F.max("l_suppkey").alias("greatest"), F.min(late_seller).alias("late"),
+             F.max(late_seller).alias("last_late"), F.count(late_seller).alias("late_lines"))
+        .where((F.col("least") != F.col("greatest")) & (F.col("late") == F.col("last_late")))
+    )
+    finished = t.purchase_order.where(F.col("o_orderstatus") == "F")
+    per_seller = (waited.join(finished, F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
+                  .groupBy("late").agg(F.sum("late_lines").alias("numwait")))
+    return (_sellers_of_nation(t, nation).join(per_seller, F.col("s_suppkey") == F.col("late"))
+            .select("s_suppkey", "s_name", "numwait").orderBy(F.desc("numwait"), "s_name", "s_suppkey"))
+
+
+WAITING_SUPPLIERS_SQL = """
+SELECT s_suppkey, s_name, COUNT(*) AS numwait FROM seller JOIN trade_nation ON s_nationkey = n_nationkey
+JOIN order_line l ON s_suppkey = l.l_suppkey JOIN purchase_order ON l.l_orderkey = o_orderkey
+WHERE n_name = 'SAUDI ARABIA' AND o_orderstatus = 'F' AND l.l_receiptdate > l.l_commitdate
+  AND EXISTS (SELECT 1 FROM order_line o WHERE o.l_orderkey = l.l_orderkey AND o.l_suppkey <> l.l_suppkey)
+  AND NOT EXISTS (SELECT 1 FROM order_line o WHERE o.l_orderkey = l.l_orderkey AND o.l_suppkey <> l.l_suppkey
+                  AND o.l_receiptdate > o.l_commitdate)
+GROUP BY s_suppkey, s_name ORDER BY numwait DESC, s_name, s_suppkey
+"""
+
+
+def dormant_customers(spark: SparkSession, source,
+                      codes: Sequence[str] = ("13", "31", "23", "29", "30", "18", "17")) -> DataFrame:
+    """Customers without orders whose balance exceeds the mean positive one, per telephone country code.
+
+    The mean covers accounts of the given codes; ``balance > sum / n`` is evaluated as ``balance * n > sum``.
+    """
+    t = tables_of(spark, source)
+    accounts = t.account.withColumn("cntrycode", F.substring("c_phone", 1, 2)).where(F.col("cntrycode").isin(*codes))
+    positive = accounts.where(F.col("c_acctbal") > 0)
+    rich = accounts.where(F.col("c_acctbal") * positive.agg(F.count(F.lit(1))).scalar() > positive.agg(F.sum("c_acctbal")).scalar())
+    return (rich.join(t.purchase_order, F.col("c_custkey") == F.col("o_custkey"), "left_anti")
+            .groupBy("cntrycode").agg(F.count(F.lit(1)).alias("numcust"), F.sum("c_acctbal").alias("totacctbal"))
+            .orderBy("cntrycode"))
+
+
+DORMANT_CUSTOMERS_SQL = """
+WITH a AS (SELECT substr(c_phone, 1, 2) AS cntrycode, c_acctbal, c_custkey FROM account
+           WHERE substr(c_phone, 1, 2) IN ('13', '31', '23', '29', '30', '18', '17'))
+SELECT cntrycode, COUNT(*) AS numcust, SUM(c_acctbal) AS totacctbal FROM a
+WHERE c_acctbal > (SELECT AVG(c_acctbal) FROM a WHERE c_acctbal > 0)
+  AND NOT EXISTS (SELECT 1 FROM purchase_order WHERE o_custkey = c_custkey)
+GROUP BY cntrycode ORDER BY cntrycode
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import parse_yyyymmdd
@@ -99,3 +99,38 @@ SELECT station_id, element, COUNT(*) AS rows, COUNT(*) FILTER (WHERE q_flag IS N
                                          WHERE w2.station_id = w.station_id AND w2.element = w.element)) AS repeats
 FROM weather_obs w GROUP BY station_id, element
 """
+
+
+def dry_spells(spark: SparkSession, source) -> DataFrame:
+    """Per station and year: days with precipitation readings, dry ones, and the longest run of dry calendar days.
+
+    A day takes the largest of its readings. In a run of dry days the date less
+    the number of dry days so far stays the same, which gives each run its group.
+    """
+    day = (valid_rows(_observations(spark, source)).where(F.col("element") == "PRCP")
+           .groupBy("station_id", "obs_date").agg((F.max("value") <= 0).alias("dry")))
+    days = day.select("station_id", F.year("obs_date").alias("year"), F.unix_date("obs_date").alias("day"), "dry")
+    so_far = F.count_if("dry").over(Window.partitionBy("station_id", "year").orderBy("day"))
+    spells = (days.withColumn("spell", F.when(F.col("dry"), F.col("day") - so_far)).groupBy("station_id", "year", "spell")
+              .agg(F.count(F.lit(1)).alias("days"), F.min("day").alias("first")))
+    dry = F.col("spell").isNotNull()
+    # The longest spell; of equally long ones, the earliest.
+    longest = F.max(F.when(dry, F.struct("days", F.negative("first").alias("first"))))
+    return spells.groupBy("station_id", "year").agg(
+        F.sum("days").alias("observed_days"), F.coalesce(F.sum(F.when(dry, F.col("days"))), F.lit(0)).alias("dry_days"),
+        F.coalesce(longest["days"], F.lit(0)).cast("int").alias("longest_spell"),
+        F.date_from_unix_date(F.negative(longest["first"])).alias("spell_start"))
+
+
+DRY_SPELLS_SQL = """
+WITH day AS (SELECT station_id, strptime(obs_date, '%Y%m%d')::DATE AS d, MAX(value) <= 0 AS dry FROM weather_obs
+             WHERE q_flag IS NULL AND element = 'PRCP' AND regexp_full_match(obs_date, '[0-9]{8}')
+               AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL GROUP BY 1, 2),
+begun AS (SELECT *, dry AND NOT COALESCE(lag(dry) OVER w AND lag(d) OVER w = d - 1, FALSE) AS begins FROM day
+          WINDOW w AS (PARTITION BY station_id, year(d) ORDER BY d)),
+numbered AS (SELECT *, SUM(begins::INT) OVER (PARTITION BY station_id, year(d) ORDER BY d) AS nth FROM begun),
+spell AS (SELECT station_id, year(d) AS year, nth, COUNT(*) AS n, MIN(d) AS first FROM numbered WHERE dry GROUP BY ALL),
+best AS (SELECT * FROM spell QUALIFY row_number() OVER (PARTITION BY station_id, year ORDER BY n DESC, first) = 1),
+total AS (SELECT station_id, year(d) AS year, COUNT(*) AS observed, COUNT(*) FILTER (WHERE dry) AS dry FROM day GROUP BY ALL)
+SELECT station_id, CAST(year AS INTEGER), observed, total.dry, COALESCE(n, 0), first FROM total LEFT JOIN best USING (station_id, year)
+"""

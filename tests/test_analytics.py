@@ -7,6 +7,7 @@ from ordermill.tables import Tables
 from tests.helpers import assert_same_rows, duck, rows_of
 
 ANALYTICS = [
+    ("cohort_retention", analytics.COHORT_RETENTION_SQL),
     ("nation_pair_trade_volume", analytics.NATION_PAIR_TRADE_VOLUME_SQL),
     ("supplier_late_delivery_rate", analytics.SUPPLIER_LATE_DELIVERY_RATE_SQL),
     ("ship_mode_delay_profile", analytics.SHIP_MODE_DELAY_PROFILE_SQL),

@@ -91,3 +91,17 @@ def test_split_name_on_single_spaces_without_trimming(spark):
     df = spark.createDataFrame([("A  B",), (" C D",), ("E ",), ("",), (None,)], "Customer_Name STRING")
     got = [tuple(r) for r in cleaning.split_name(df).select("First_Name", "Last_Name").collect()]
     assert got == [("A", ""), ("", "C"), ("E", ""), ("", ""), (None, None)]
+
+
+def test_failed_delivery_keeps_its_report_and_the_loaded_rows(spark, odd, tmp):
+    from ordermill.operators.quality import QualityGateError
+    from ordermill.sinks.parts import read_parts
+
+    log = Tables(spark, odd).purchase_log
+    good, schema = cleaning.dedup_first_per_customer(log), cleaning.clean(log).schema
+    cleaning.load_delivery(spark, good, f"{tmp}/target", f"{tmp}/first")
+    expected = cleaning.clean(good).count()
+    with pytest.raises(QualityGateError):
+        cleaning.load_delivery(spark, log.union(log), f"{tmp}/target", f"{tmp}/second")
+    assert "FAIL" in {row.status for row in spark.read.parquet(f"{tmp}/second").collect()}
+    assert read_parts(spark, f"{tmp}/target", schema).count() == expected > 0

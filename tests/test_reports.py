@@ -28,6 +28,10 @@ REPORTS = [
     ("part_supplier_counts", reports.PART_SUPPLIER_COUNTS_SQL),
     ("small_quantity_revenue", reports.SMALL_QUANTITY_REVENUE_SQL),
     ("large_orders", reports.LARGE_ORDERS_SQL),
+    ("discounted_revenue", reports.DISCOUNTED_REVENUE_SQL),
+    ("excess_stock_suppliers", reports.EXCESS_STOCK_SUPPLIERS_SQL),
+    ("waiting_suppliers", reports.WAITING_SUPPLIERS_SQL),
+    ("dormant_customers", reports.DORMANT_CUSTOMERS_SQL),
 ]
 
 

@@ -12,7 +12,8 @@ from tests.helpers import assert_same_rows, duck, rows_of
 
 @pytest.mark.parametrize("name,sql", [("quality_report", weather.QUALITY_REPORT_SQL),
                                       ("station_monthly", weather.STATION_MONTHLY_SQL),
-                                      ("daily_pivot", weather.DAILY_PIVOT_SQL)])
+                                      ("daily_pivot", weather.DAILY_PIVOT_SQL),
+                                      ("dry_spells", weather.DRY_SPELLS_SQL)])
 def test_reports_match_sql(spark, odd, name, sql):
     got = rows_of(getattr(weather, name)(spark, odd))
     assert got
