@@ -57,3 +57,14 @@ def test_previous_in_group_matches_lag_over_hot_group(spark):
     got = {(r.t, r.prev) for r in rows_of(previous_in_group(df, "g", "t", "v", "prev", partitions=9))}
     w = Window.partitionBy("g").orderBy("t")
     assert got == {(r.t, r.p) for r in rows_of(df.select("t", F.lag("v").over(w).alias("p")))}
+
+
+def test_part_counts_once_it_is_in_the_log(spark, tmp):
+    from ordermill.sinks.parts import add_part, live_parts, read_parts
+
+    add_part(spark.range(3), tmp)
+    # A write that stopped before its log entry.
+    spark.range(50).write.parquet(f"{tmp}/stopped")
+    assert read_parts(spark, tmp, "id LONG").count() == 3
+    add_part(spark.range(0), tmp, replaces=live_parts(spark, tmp))
+    assert read_parts(spark, tmp, "id LONG").count() == 0
