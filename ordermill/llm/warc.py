@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import datetime
 import hashlib
+import math
 import re
 import struct
 import uuid
@@ -36,6 +37,8 @@ from ordermill.session import shared_dir, stored
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+# Record bytes that one task reads back.
+READ_BYTES = 128 << 20
 
 # Values of the Zstandard seekable format.
 _SKIPPABLE_MAGIC, _SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -204,7 +207,10 @@ def read_records(index: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    return (index.select("page_id", "bundle", "frame", "offset", "length").repartition("bundle", "frame")
+    # Index rows are tiny next to the records they stand for, so Spark cannot tell from them how many tasks are needed.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(total / READ_BYTES))
+    return (index.select("page_id", "bundle", "frame", "offset", "length").repartition(tasks, "bundle", "frame")
             .sortWithinPartitions("bundle", "frame", "offset")
             .mapInArrow(read, "page_id long, url string, record_type string, payload binary, payload_bytes long, "
                               "payload_digest string, refers_to long"))
