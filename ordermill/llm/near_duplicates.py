@@ -10,10 +10,13 @@ Documents whose registers agree in a whole band meet in a group. The
 similarity estimated from all registers, corrected for chance agreement, drops
 most false meetings; what is left is confirmed on the full shingle sets.
 
-Groups can be very large, so no group is ever paired out. Documents with the
-same set count once, and each meets only the smallest member of its groups.
-That joins nearly all copies; the few left over are then compared with
-everything they could be linked to, in blocks inside the tasks.
+Groups can be very large, so their pairs never become rows. Documents with the
+same set count once, and each first meets the smallest member of its groups.
+Members that are close to it are settled: whatever they could be linked to is
+near the smallest member too. The others, which may share no more than some
+passages with it, meet again around the smallest of them, until no group has
+two left. This joins nearly all copies; the few left over are then compared
+with everything they could be linked to. Both run in blocks inside the tasks.
 """
 
 from __future__ import annotations
@@ -37,11 +40,15 @@ REGISTERS = BANDS * BAND_ROWS
 MANTISSA_BITS = 10
 # Estimates vary by 0.024 at 0.8, so a pair this far below the threshold is a false meeting.
 ESTIMATE_MARGIN = 0.15
+# What two estimates of one document may differ by beyond the true distance.
+SETTLED_MARGIN = 0.1
 # The estimate of smaller sets varies more; they go to the full comparison directly.
 SMALL_SET = 64
 
 # Texts on either side of a block in which left-over documents are compared.
 BLOCK_TEXTS = 256
+# Sketches in each of the two blocks that a task compares.
+BLOCK_SKETCHES = 1024
 
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_low", pa.int64()),
                      ("set_high", pa.int64()), ("registers", pa.binary())])
@@ -116,23 +123,63 @@ def band_keys(registers: pa.Array) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
 
 
+def _judged(hub: np.ndarray, other: np.ndarray, hub_size: np.ndarray, size: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Whether each pair may reach the threshold, is similar at all, and settles the other document."""
+    estimate = estimated_similarity(hub, other, hub_size, size)
+    small = np.minimum(hub_size, size) < SMALL_SET
+    least = threshold ** 2 - ESTIMATE_MARGIN
+    # Sets whose sizes differ too much cannot reach the threshold.
+    fits = np.minimum(hub_size, size) >= threshold * np.maximum(hub_size, size)
+    # Distances add up at most: a link of a settled document is similar to the hub as well.
+    settled = (hub_size < SMALL_SET) | ~small & (estimate >= least + 1 - threshold + SETTLED_MARGIN)
+    return [fits & (small | (estimate >= threshold - ESTIMATE_MARGIN)), small | (estimate >= least), settled]
+
+
 def _estimated(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` that are similar at all; ``likely`` marks those that may reach the threshold."""
-    @F.arrow_udf(T.DoubleType())
-    def similarity(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
+    """Pairs ``a``, ``b`` that are similar at all, with ``likely`` and ``settled`` (see `_judged`)."""
+    @F.arrow_udf("likely boolean, similar boolean, settled boolean")
+    def judge(left: pa.Array, right: pa.Array, left_size: pa.Array, right_size: pa.Array) -> pa.Array:
         sizes = [size.to_numpy(zero_copy_only=False) for size in (left_size, right_size)]
-        return pa.array(np.where(np.minimum(*sizes) < SMALL_SET, 1.0,
-                                 estimated_similarity(_matrix(left), _matrix(right), *sizes)))
+        return pa.StructArray.from_arrays([pa.array(x) for x in _judged(_matrix(left), _matrix(right), *sizes, threshold)],
+                                          names=["likely", "similar", "settled"])
 
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("registers").alias(f"registers_{side}"),
                                        F.col("n_shingles").alias(f"size_{side}")), side)
-    # Sets whose sizes differ too much cannot reach the threshold.
-    fits = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
-    estimate = similarity("registers_a", "registers_b", "size_a", "size_b")
-    return (pairs.select("a", "b", fits.alias("fits"), estimate.alias("estimate"))
-            .where(F.col("estimate") >= threshold ** 2 - ESTIMATE_MARGIN)
-            .select("a", "b", (F.col("fits") & (F.col("estimate") >= threshold - ESTIMATE_MARGIN)).alias("likely")))
+    return (pairs.select("a", "b", judge("registers_a", "registers_b", "size_a", "size_b").alias("is"))
+            .where("is.similar").select("a", "b", "is.likely", "is.settled"))
+
+
+def _met_again(meetings: DataFrame, met: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b``, ``likely`` among the members of each band group that its smallest member did not settle.
+
+    Large groups are dealt into blocks, and every two blocks meet in a task, so
+    any two members do. Only pairs that are needed leave it.
+    """
+    left = stored(meetings.join(met.where("settled").select("a", "b"), ["a", "b"], "left_anti").select("band", "b"), "unsettled")
+    # Many bands bring the same members together; one of them is enough.
+    groups = (left.groupBy("band").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(b))").alias("members")).where("n > 1")
+              .groupBy("n", "members").agg(F.min("band").alias("band")))
+    blocks = F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int")
+    dealt = (left.join(groups, "band")
+             .select("band", "b", blocks.alias("blocks"), F.pmod(F.xxhash64("b"), blocks).cast("int").alias("own"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("own != other or blocks = 1")
+             .select("band", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"), F.col("b").alias("set_id"))
+             .join(sets, "set_id"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("set_id")
+        nodes, sizes, registers = block["set_id"].to_numpy(), block["n_shingles"].to_numpy(), _matrix(block["registers"])
+        found = [(nodes[:0], nodes[:0], np.zeros(0, bool))]
+        while len(nodes) > 1:
+            hub, nodes = nodes[0], nodes[1:]
+            likely, similar, settled = _judged(registers[:1], registers[1:], sizes[:1], sizes[1:], threshold)
+            kept = similar if settled.any() else likely
+            found.append((np.full(kept.sum(), hub), nodes[kept], likely[kept]))
+            nodes, sizes, registers = nodes[~settled], sizes[1:][~settled], registers[1:][~settled]
+        return pa.table(dict(zip(("a", "b", "likely"), map(np.concatenate, zip(*found)))))
+
+    return dealt.groupBy("band", "row", "column").applyInArrow(compare, "a long, b long, likely boolean").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -225,8 +272,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     bands = sets.select("set_id", F.explode(band_keys("registers")).alias("band"))
     groups = stored(bands.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
                     .where("a != last").drop("last"), "band_groups")
-    meetings = bands.join(groups, "band").where("set_id != a").select("a", F.col("set_id").alias("b")).distinct()
-    pairs = stored(_estimated(meetings, sets, percent / 100), "likely_pairs")
+    meetings = stored(bands.join(groups, "band").where("set_id != a").select("band", "a", F.col("set_id").alias("b")), "meetings")
+    met = stored(_estimated(meetings.select("a", "b").distinct(), sets, percent / 100), "met_pairs")
+    # Pairs that are only similar matter around documents that settled others.
+    near = met.where("not likely").join(met.where("settled").select("a").distinct(), "a", "left_semi")
+    pairs = stored(met.where("likely").union(near).select("a", "b", "likely")
+                   .union(_met_again(meetings, met, sets, percent / 100)).distinct(), "likely_pairs")
     clusters = stored(connected_components(pairs), "clusters")
 
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("set_id"), "text")

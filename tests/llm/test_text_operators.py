@@ -1,6 +1,7 @@
 """Operators on texts against plain Python over whole texts."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -62,6 +63,16 @@ def test_near_duplicates_match_all_pairs(spark, small):
     same(got, [(i, len(s), component[i], component[i] == i) for i, s in sets if i is not None])
 
 
+def test_near_copies_are_found_among_shared_passages(spark):
+    # Made-up documents of common one-word passages, any two of them alike to two fifths; the last 200 are near copies.
+    dice = random.Random(5)
+    chosen = [[i for i in range(600) if dice.random() < 0.56] for _ in range(3000)]
+    chosen += [sorted(dice.sample(own, round(0.82 * len(own)))) for own in chosen[-200:]]
+    docs = spark.createDataFrame([(i, " ".join(f"passage{j}x0" for j in own)) for i, own in enumerate(chosen)], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, width=1)
+    same(got, [(i, len(own), i - 200 * (i >= 3000), i < 3000) for i, own in enumerate(chosen)])
+
+
 def test_repeats_are_windows_of_earlier_documents(spark, small):
     windows: dict[tuple, int] = {}
     split = [(doc_id, WORD.findall(text)) for doc_id, text in texts()]
