@@ -44,7 +44,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The token pieces of every document with their places in sequences of 2048 tokens."""
+    """The token pieces of every document, ids included, with their places in sequences of 2048 tokens."""
     return packing.packed_documents(docs)
 
 

@@ -12,7 +12,7 @@ plan is made from these counts:
 4. Small pieces go, longest first, where they leave the least room.
 
 Every piece then finds its sequence from its length and its rank among the
-pieces of that length.
+pieces of that length, and its tokens are brought there.
 
 Null and empty texts are one token, the end mark. Repeated rows are packed
 each on their own.
@@ -24,7 +24,6 @@ import os
 import string
 import struct
 import unicodedata
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -32,7 +31,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -97,11 +96,11 @@ def _tokens(path: str) -> _WordTokens:
     return _WordTokens(path)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Token pieces of at most ``capacity``: only longer documents are cut.
 
     ``part`` and ``nth`` number the pieces of each length within their task.
-    ``ids`` holds the tokens as little-endian 32-bit integers if asked for.
+    ``ids`` holds the tokens as little-endian 32-bit integers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, seen, part, step = _tokens(tokenizer), Counter(), TaskContext.get().partitionId(), 4 * capacity
@@ -112,16 +111,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
                 for piece, at in enumerate(range(0, len(ids), step)):
                     own = ids[at:at + step]
                     length = len(own) // 4
-                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(own), part, seen[length],
-                                 own if keep_ids else None))
+                    rows.append((doc_id, piece, at // 4, length, part, seen[length], own))
                     seen[length] += 1
-            yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows) if rows else [[]] * 8)), schema)
+            yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows) if rows else [[]] * 7)), schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("ids_crc32", pa.int64()), ("part", pa.int32()), ("nth", pa.int64()), ("ids", pa.binary())])
-    pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long, ids binary")
-    return pieces if keep_ids else pieces.drop("ids")
+                        ("part", pa.int32()), ("nth", pa.int64()), ("ids", pa.binary())])
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, part int, nth long, ids binary")
 
 
 def _groups(counts: dict[int, int], groups: int) -> list[list[list[int]]]:
@@ -250,12 +247,28 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(*[c for c in pieces.columns if c not in ("part", "nth")], "place.sequence_id", "place.offset")
 
 
-def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces with their places, for the given tokenizer file (default: in $TOKENIZER_DIR)."""
+def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """``sequence_id``, all its tokens as ``ids``, and its ``pieces`` in order; the tokenizer file is by default in $TOKENIZER_DIR."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(stored(tokenized_pieces(docs, tokenizer), "token_pieces"))
+    placed = pack(stored(tokenized_pieces(docs, tokenizer), "token_pieces"))
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
+    return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
+        "sequence_id", F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"])).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"))
+
+
+def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Every document's pieces with their places and the ``ids`` that the stored sequences hold there."""
+    def with_ids(piece: Column) -> Column:
+        start, length = (piece[name].cast("int") * 4 for name in ("offset", "length"))
+        return piece.withField("ids", F.substr("ids", start + 1, length))
+
+    sequences = stored(packed_sequences(docs, tokenizer), "sequences")
+    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids))).select(
+        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Pieces of all documents, packed into as few sequences of 2048 tokens as the plan finds."""
-    return packed_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    """Pieces of all documents, packed into as few sequences of 2048 tokens as the plan finds, with checksums of their tokens."""
+    return packed_documents(spark.read.parquet(f"{root}/documents.parquet")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

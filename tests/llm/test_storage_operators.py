@@ -70,6 +70,22 @@ def test_pieces_are_the_tokens_of_whole_texts(spark, small):
     _assert_packed(got)
 
 
+def test_sequences_hold_the_tokens_of_their_pieces(spark, small):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    texts = {row[0]: row[1] for row in document_rows() if row[0] is not None}
+    docs = spark.read.parquet(f"{small}/documents.parquet").where("doc_id is not null")
+    for row in packing.packed_sequences(docs).collect():
+        expected = []
+        for piece in row.pieces:
+            assert piece.offset == len(expected)
+            ids = [*tokenizer.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids, 0]
+            expected += ids[piece.start:piece.start + piece.length]
+        assert np.frombuffer(row.ids, "<u4").tolist() == expected
+    last = corpus_pipeline.pack_sequences(spark, docs, small).collect()
+    assert last and all(len(row.ids) == 4 * row.length for row in last)
+
+
 def _assert_packed(rows) -> None:
     sequences = defaultdict(list)
     for row in rows:
