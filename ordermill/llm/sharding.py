@@ -4,8 +4,8 @@ Rows are put in order by a 128-bit position: a key column, and a second column
 for rows of equal key. Splitters between shards are found by probing: every
 pass counts the exact bytes and rows below each probe across all partitions,
 and the next pass probes only between the two probes nearest to each wanted
-boundary. When all splitters are within the tolerance the rows are exchanged
-once.
+boundary. Probing reads narrow columns only. When all splitters are within the
+tolerance the whole rows are exchanged once and stored in their shards.
 
 Shards are cut further into parts small enough for a task. The counts of the
 last pass say how many rows lie before each part, so a row's slot in its shard
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.session import stored
+from ordermill.session import run_dir, stored
 
 PROBES_PER_BOUNDARY = 31
 PART_BYTES = 256 << 20
@@ -95,15 +95,17 @@ def find_splitters(rows: DataFrame, key: Column, tie: Column, size: Column, part
 
 
 def shard_by_size(rows: DataFrame, key: str, tie: str, size: str, shards: int, tolerance: float = 0.001,
-                  part_bytes: int = PART_BYTES) -> DataFrame:
+                  part_bytes: int = PART_BYTES, probed: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1, sizes near equal) and ``slot`` (0, 1, ... in each shard).
 
-    ``rows`` is read once for each pass of the search, so it should come from stored files.
+    ``probed`` holds the three columns of all rows (default: ``rows``). It is read once for each
+    pass of the search, so it should come from stored files.
     """
+    probed = rows if probed is None else probed
     at = [F.col(key), F.col(tie), F.col(size)]
-    total = rows.agg(F.sum(size)).first()[0] or 0
+    total = probed.agg(F.sum(size)).first()[0] or 0
     per_shard = max(1, -(-total // (shards * part_bytes)))
-    cuts = find_splitters(rows, *at, shards * per_shard, tolerance)
+    cuts = find_splitters(probed, *at, shards * per_shard, tolerance)
     starts = [0, *(cut.rows for cut in cuts)]
     first_slots = [starts[i] - starts[i // per_shard * per_shard] for i in range(len(starts))]
 
@@ -117,12 +119,23 @@ def shard_by_size(rows: DataFrame, key: str, tie: str, size: str, shards: int, t
             .withColumn("shard", F.floor(F.col("part") / per_shard).cast("int")).drop("part"))
 
 
+def stored_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """The whole rows of ``docs``, read from parquet files, in a folder for each ``shard`` and there in the order of ``slot``."""
+    # A row's place in its file is the same in every read, however the files are split.
+    row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
+    rows = docs.select("*", row.alias("_row"), size.alias("_size"))
+    probed = stored(rows.select("doc_id", "_row", "_size"), "document_sizes")
+    placed = shard_by_size(rows, "doc_id", "_row", "_size", shards, probed=probed).drop("_row", "_size")
+    path = f"{run_dir(docs.sparkSession, 'shards')}/documents"
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def document_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
-    """Per document: size, checksum of the text, its shard and its place there; shard sizes are near equal."""
+    """Per document in the stored shards: size, checksum of the text, its shard and its place there; shard sizes are near equal."""
     text = F.coalesce("text", F.lit(""))
-    rows = stored(spark.read.parquet(f"{root}/documents.parquet").select(
+    return stored_shards(spark.read.parquet(f"{root}/documents.parquet"), shards).select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.monotonically_increasing_id().alias("row")), "document_sizes")
-    return shard_by_size(rows, "doc_id", "row", "size", shards).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -50,6 +51,13 @@ def test_shards_are_even_and_slots_gapless(spark, small, sf):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * max(row.size for row in rows)
 
 
+def test_shards_store_whole_documents(spark, small):
+    held = sharding.stored_shards(spark.read.parquet(f"{small}/documents.parquet"), 3)
+    assert sorted(map(repr, (tuple(row)[:7] for row in held.collect()))) == sorted(map(repr, document_rows()))
+    paths = held.select("shard", F.col("_metadata.file_path").alias("path")).collect()
+    assert all(os.path.basename(os.path.dirname(row.path)) == f"shard={row.shard}" for row in paths)
+
+
 def test_many_parts_keep_slots_in_key_order(spark):
     rows = spark.range(1000).selectExpr("id % 7 as key", "id as tie", "10L as size")
     got = sharding.shard_by_size(rows, "key", "tie", "size", 3, part_bytes=500).orderBy("shard", "slot").collect()
