@@ -15,8 +15,13 @@ from ordermill.session import stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or hold no letter go."""
+    """Documents whose language can be told; texts that are null or hold no letter go.
+
+    Without any labelled document to learn from, all other texts stay.
+    """
     prototypes = language.train_on_documents(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.identify(F.col("text"), prototypes)["lang"] != language.UNKNOWN)
 
 

@@ -145,6 +145,11 @@ def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
 
 
+def test_documents_without_any_label_stay(spark, small):
+    docs = spark.createDataFrame([(1, None, None), (2, "12 !?", None), (3, "é", None), (4, "one\ntwo", None)], "doc_id long, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.keep_identified_languages(spark, docs, small).collect()} == {3, 4}
+
+
 def test_pipeline_stages_keep_clean_documents_and_columns(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     left = {}
