@@ -7,7 +7,7 @@ a batch after a failure changes nothing.
 
 A merge appends the batch's own best rows and leaves the stored ones alone, so
 it costs what the batch costs. The rule is applied again when the table is read,
-and now and then to replace many small parts by one.
+and when parts of one size are merged (see ``ordermill.sinks.parts``).
 """
 
 from __future__ import annotations
@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.operators.dedup import pick_per_key
-from ordermill.sinks.parts import add_part, live_parts, read_parts
+from ordermill.sinks.parts import MOST_PARTS, append, read_parts
 
 Rule = Callable[[DataFrame], DataFrame]
 
-# Parts a table may have before a merge replaces them by one.
-MOST_PARTS = 32
-
 
 def best_row(keys: Sequence[str], order: Sequence[str], keep: str = "max") -> Rule:
     """Per key, the row whose ``order`` columns are greatest (``max``) or least (``min``)."""
@@ -40,10 +37,7 @@ def extremes(keys: Sequence[str], columns: dict[str, str]) -> Rule:
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, rule: Rule, most_parts: int = MOST_PARTS) -> None:
     """Upsert ``batch`` into the state table at ``path``."""
-    add_part(rule(batch), path)
-    parts = live_parts(spark, path)
-    if len(parts) > most_parts:
-        add_part(rule(read_parts(spark, path, rule(batch).schema, parts)), path, replaces=parts)
+    append(rule(batch), path, rule, most_parts)
 
 
 def read_state(spark: SparkSession, path: str, rule: Rule, schema: StructType | str) -> DataFrame:

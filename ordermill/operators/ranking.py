@@ -53,3 +53,17 @@ def previous_in_group(df: DataFrame, group: str, order: str, value: str, prev_co
     shifted = _with_carried(rows.withColumns({"_nth": F.row_number().over(inside), "_previous": F.lag(value).over(inside)}),
                             last, group)
     return shifted.select(*df.columns, F.when(F.col("_nth") == 1, F.col("_carried")).otherwise(F.col("_previous")).alias(prev_col))
+
+
+def latest_in_group(df: DataFrame, group: str, order: str, value: str, out: str, partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``out`` = the last ``value`` that is not null up to each row of the same ``group`` by ``order``.
+
+    ``order`` should be unique within a group and not null.
+    """
+    rows = _in_ranges(df, partitions, F.asc(group), F.asc(order))
+    earlier = Window.partitionBy(group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    last = (rows.groupBy(group, _RANGE).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_last"))
+            .withColumn("_carried", F.last("_last", ignorenulls=True).over(earlier)))
+    inside = Window.partitionBy(_RANGE, group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    filled = _with_carried(rows.withColumn("_own", F.last(value, ignorenulls=True).over(inside)), last, group)
+    return filled.select(*df.columns, F.coalesce("_own", "_carried").alias(out))

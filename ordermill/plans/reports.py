@@ -265,7 +265,10 @@ GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 
 def market_share(spark: SparkSession, source, nation: str = "BRAZIL", region: str = "AMERICA",
                  p_type: str = "ECONOMY ANODIZED STEEL") -> DataFrame:
-    """Per order year 1995-1996, ``nation``'s sellers' share of ``p_type`` revenue sold into ``region``."""
+    """Per order year 1995-1996, ``nation``'s sellers' share of ``p_type`` revenue sold into ``region``.
+
+    Lines whose seller, or whose seller's nation, is missing count nowhere.
+    """
     t = tables_of(spark, source)
     parts = t.product.where(F.col("p_type") == p_type).select("p_partkey")
     customers = t.account.join(
@@ -274,18 +277,16 @@ def market_share(spark: SparkSession, source, nation: str = "BRAZIL", region: st
     orders = t.purchase_order.where(
         F.col("o_orderdate").between(shift_date("1995-01-01"), shift_date("1996-12-31"))
     ).select("o_orderkey", "o_custkey", "o_orderdate")
-    home = t.seller.join(
-        t.trade_nation.where(F.col("n_name") == nation), F.col("s_nationkey") == F.col("n_nationkey"), "left_semi"
-    ).select(F.col("s_suppkey").alias("home_suppkey"))
+    sellers = t.seller.join(t.trade_nation, F.col("s_nationkey") == F.col("n_nationkey")).select("s_suppkey", "n_name")
     net = net_price()
     return (
         t.order_line.join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
         .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left_semi")
-        .join(home, F.col("l_suppkey") == F.col("home_suppkey"), "left")
+        .join(sellers, F.col("l_suppkey") == F.col("s_suppkey"))
         .groupBy(year_text("o_orderdate").alias("o_year"))
         .agg(
-            F.sum(F.when(F.col("home_suppkey").isNotNull(), net).otherwise(F.lit(0))).alias("home"),
+            F.sum(F.when(F.col("n_name") == nation, net).otherwise(F.lit(0))).alias("home"),
             F.sum(net).alias("total"),
         )
         .select(F.try_divide(F.col("home").cast(D), F.col("total").cast(D)).alias("mkt_share"), "o_year")
@@ -305,6 +306,7 @@ FROM (
   JOIN trade_nation n ON c_nationkey = n.n_nationkey JOIN trade_region ON n.n_regionkey = r_regionkey
   WHERE r_name = 'AMERICA' AND p_type = 'ECONOMY ANODIZED STEEL'
     AND o_orderdate BETWEEN DATE '1995-01-01' AND DATE '1996-12-31') x
+WHERE s_nation IS NOT NULL
 GROUP BY o_year ORDER BY o_year
 """
 

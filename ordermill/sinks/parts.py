@@ -3,38 +3,80 @@
 A part counts from the moment its row is in the log, which is written last. That row also
 names the parts it replaces. A stopped write therefore changes nothing, and
 replaced parts stay readable for whoever is still reading them.
+
+Small parts are merged by levels: when a level has enough of them, one part of
+the next level takes their place. A row is so written again a few times only,
+however many appends there are. The log comes in segments. Each begins with a
+list of all parts that count, so nobody reads more than the last one.
+
+A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOG_SCHEMA = "part STRING, replaces ARRAY<STRING>"
+LOG_SCHEMA = "part STRING, level INT, replaces ARRAY<STRING>, listed BOOLEAN"
 
+# Writes after which the log begins a new segment.
+SEGMENT_WRITES = 32
+# Parts of one level that a table may have before they are merged.
+MOST_PARTS = 8
 
-def live_parts(spark: SparkSession, path: str) -> list[str]:
-    """Names of the parts that make up the table; the log has one row for each write."""
+
+def _segment(spark: SparkSession, path: str, number: int) -> list[Row]:
+    """The rows of one log segment; empty if it has not begun."""
     try:
-        log = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").collect()
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log/{number}").collect()
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return []
+
+
+def _last_segment(spark: SparkSession, path: str) -> tuple[int, list[Row]]:
+    """Number and rows of the newest segment, found by doubling steps and then by halving them."""
+    last, rows, step = 0, _segment(spark, path, 0), 1
+    while found := rows and _segment(spark, path, last + step):
+        last, rows, step = last + step, found, step * 2
+    while step > 1:
+        step //= 2
+        if found := _segment(spark, path, last + step):
+            last, rows = last + step, found
+    return last, rows
+
+
+def _live(log: Sequence[Row]) -> dict[str, int]:
     replaced = {part for row in log for part in row.replaces}
-    return sorted(row.part for row in log if row.part not in replaced)
+    return {row.part: row.level for row in sorted(log) if row.part not in replaced}
 
 
-def add_part(rows: DataFrame, path: str, replaces: Sequence[str] = ()) -> None:
-    """Write ``rows`` as a new part that takes the place of the parts in ``replaces``."""
-    part = uuid.uuid4().hex
+def live_parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the parts that make up the table."""
+    return list(_live(_last_segment(spark, path)[1]))
+
+
+def add_part(rows: DataFrame, path: str, replaces: Sequence[str] = (), level: int = 0, prefix: str = "") -> dict[str, int]:
+    """Write ``rows`` as a new part that takes the place of the parts in ``replaces``; returns the level of each part that counts now."""
+    part, spark = f"{prefix}{uuid.uuid4().hex}", rows.sparkSession
     rows.write.parquet(f"{path}/{part}")
-    log = rows.sparkSession.createDataFrame([(part, list(replaces))], LOG_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    number, log = _last_segment(spark, path)
+    entries = [Row(part=part, level=level, replaces=list(replaces), listed=False)]
+    live = _live([*log, *entries])
+    if sum(not row.listed for row in log) >= SEGMENT_WRITES:
+        number, entries = number + 1, [Row(part=name, level=own, replaces=[], listed=True) for name, own in live.items()]
+    # Literals in a plan are written faster than rows sent from Python.
+    values = [F.struct(*[F.lit(value).alias(name) for name, value in entry.asDict().items()]) for entry in entries]
+    (spark.range(1, numPartitions=1).select(F.inline(F.array(*values))).withColumn("replaces", F.col("replaces").cast("array<string>"))
+     .write.mode("append").parquet(f"{path}/log/{number}"))
+    return live
 
 
 def read_parts(spark: SparkSession, path: str, schema: StructType | str, parts: Sequence[str] | None = None) -> DataFrame:
@@ -43,3 +85,27 @@ def read_parts(spark: SparkSession, path: str, schema: StructType | str, parts:
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{path}/{part}" for part in parts])
+
+
+def append(rows: DataFrame, path: str, merged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+           most_parts: int = MOST_PARTS) -> None:
+    """Add ``rows`` to the table, then merge levels that are full. ``merged`` may combine rows of merged parts.
+
+    Rows are gathered into files of the advisory size, so a small append is one file.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    live = add_part(rows.hint("rebalance"), path)
+    while True:
+        levels = defaultdict(list)
+        for part, level in live.items():
+            levels[level].append(part)
+        full = next((level for level in sorted(levels) if len(levels[level]) >= most_parts), None)
+        if full is None:
+            return
+        live = add_part(merged(read_parts(spark, path, schema, levels[full])).hint("rebalance"), path, levels[full], full + 1)
+
+
+def data_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """``file``, ``bytes`` and ``rows`` of each data file that the table consists of; files without rows are left out."""
+    return read_parts(spark, path, schema).groupBy(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes")).agg(
+        F.count(F.lit(1)).alias("rows"))

@@ -1,5 +1,8 @@
 import datetime as dt
+import itertools
 import json
+import math
+import random
 
 import pytest
 
@@ -8,7 +11,7 @@ from ordermill.plans import exchange
 from ordermill.schemas import DDL, LISTING_COLUMNS
 from ordermill.sources import exchange as ex
 from ordermill.tables import Tables
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, duck, rows_of
 
 
 def listing(i, updated, **kw):
@@ -83,7 +86,9 @@ def test_snapshot_contract(spark, payloads, tmp):
     assert report["2024-01-01T02"].rows == 1
     assert report["2024-01-01T03"].status == "FAIL" and report["2024-01-01T03"].files == 0
     import glob
-    for f in glob.glob(f"{tmp}/exchange_listings/*/*.csv"):
+    files = glob.glob(f"{tmp}/exchange_listings/*/*/*.csv")
+    assert files
+    for f in files:
         assert open(f).readline().strip() == exchange.HEADER
 
 
@@ -103,9 +108,87 @@ def test_pick_per_key_prefers_later_fetch_on_tie(spark):
 
 
 def test_rank_changes_match_lag(spark, odd):
-    from tests.helpers import assert_same_rows, duck
-
     got = rows_of(exchange.rank_changes(spark, odd))
     sql = exchange.RANK_CHANGES_SQL
     assert got
     assert_same_rows(got, duck(odd).sql(sql).fetchall())
+
+
+def test_snapshots_of_payloads_without_listings_fail(spark, tmp):
+    bodies = [row for row in BODIES if row[0] in (4, 5)]
+    only_bad = Tables(spark, frames={"exchange_payload": spark.createDataFrame(bodies, DDL["exchange_payload"])})
+    report = rows_of(exchange.snapshot_contract(spark, only_bad, target=tmp))
+    assert {tuple(row) for row in report} == {(key, 0, 0, False, "FAIL") for key in ("2024-01-01T02", "2024-01-01T03")}
+
+
+def test_a_rerun_without_listings_replaces_the_snapshot(spark, payloads, tmp):
+    exchange.ingest_listings(spark, payloads, tmp)
+    broken = spark.createDataFrame([(9, "2024-01-01T00", dt.datetime(2024, 1, 2), "{")], DDL["exchange_payload"])
+    rerun = Tables(spark, frames={"exchange_payload": broken})
+    report = {row.partition_key: row for row in rows_of(exchange.snapshot_contract(spark, rerun, target=tmp))}
+    assert tuple(report["2024-01-01T00"])[1:] == (0, 0, False, "FAIL")
+    assert report["2024-01-01T01"].status == "PASS"
+
+
+def many_payloads(seed: int) -> list[tuple]:
+    """Made-up responses with late, repeated and incomplete listings; one exchange has most of them."""
+    dice = random.Random(seed)
+    rows = []
+    for i in range(60):
+        fetched = dt.datetime(2024, 1, 1) + dt.timedelta(hours=dice.randrange(240))
+        data = [listing(dice.choice([1, 1, 1, 2, 3]), dice.choice([None, "NaN", *range(1, 60)]), name=dice.choice(["a", "A", None]),
+                        socket=dice.choice([True, None]), rank="1", volumeUsd=dice.choice([None, "0", "1.5", "7", "Infinity"]))
+                for _ in range(dice.randrange(4))]
+        rows.append((i, "k", fetched, json.dumps({"data": data})))
+    return rows
+
+
+def usable(rows, *numbers):
+    """Listings with finite ``numbers``, each with what orders it."""
+    for payload_id, _, fetched, body in rows:
+        for position, one in enumerate(json.loads(body)["data"]):
+            if all(one[name] is not None and math.isfinite(float(one[name])) for name in numbers):
+                yield (float(one["updated"]), fetched, payload_id, position), one
+
+
+def test_history_does_not_depend_on_the_order_of_payloads(spark):
+    rows = many_payloads(1)
+    newest = {}
+    for order, one in sorted(usable(rows, "updated"), key=lambda row: row[0]):
+        newest[one["id"], order[0]] = (one["name"], 1, bool(one["socket"]), one["exchangeUrl"])
+    expected = []
+    for exchange_id in {key[0] for key in newest}:
+        times = sorted(updated for own, updated in newest if own == exchange_id)
+        runs = [list(run) for _, run in itertools.groupby(times, key=lambda updated: newest[exchange_id, updated])]
+        ends = [run[0] for run in runs[1:]] + [None]
+        expected += [(exchange_id, *newest[exchange_id, run[0]], run[0], end, len(run)) for run, end in zip(runs, ends)]
+    for order in (rows, rows[::-1]):
+        source = Tables(spark, frames={"exchange_payload": spark.createDataFrame(order, DDL["exchange_payload"]).repartition(3)})
+        assert_same_rows(rows_of(exchange.listing_history(spark, source)), expected)
+
+
+def test_later_payloads_leave_market_shares_alone(spark):
+    rows = many_payloads(2)
+
+    def shares(payload_rows):
+        source = Tables(spark, frames={"exchange_payload": spark.createDataFrame(payload_rows, DDL["exchange_payload"])})
+        return rows_of(exchange.market_share(spark, source))
+
+    listings = list(usable(rows, "updated", "volumeUsd"))
+    expected = []
+    for day in {order[1].date() for order, _ in listings}:
+        known = {}
+        for order, one in sorted((row for row in listings if row[0][1].date() <= day), key=lambda row: row[0]):
+            known[one["id"]] = float(one["volumeUsd"])
+        total = sum(known.values())
+        expected += [(day, own, volume, volume / total if total else None, 1 + sum(other > volume for other in known.values()))
+                     for own, volume in known.items()]
+    whole = shares(rows)
+    assert_same_rows(whole, expected)
+    early = [row for row in rows if row[2] < dt.datetime(2024, 1, 6)]
+    assert_same_rows(shares(early), [row for row in whole if row.day < dt.date(2024, 1, 6)])
+
+
+def test_history_and_shares_match_their_statements(spark, odd):
+    for build, sql in ((exchange.listing_history, exchange.LISTING_HISTORY_SQL), (exchange.market_share, exchange.MARKET_SHARE_SQL)):
+        assert_same_rows(rows_of(build(spark, odd)), duck(odd).sql(sql).fetchall())

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.plans import reports
@@ -160,3 +161,17 @@ def test_returned_items_and_promotion_windows_exclude_start_include_end(spark):
     assert promo == [(100.0,)]
     none = rows_of(reports.promotion_effect(spark, t, start="1990-01-01"))
     assert none == [(None,)]
+
+
+def test_market_share_leaves_out_lines_without_a_seller(spark, odd):
+    t = Tables(spark, odd)
+    # Every product has the wanted type and half of the sellers are missing, so the report has many lines with and without one.
+    frames = {"product": t.product.withColumn("p_type", F.lit("ECONOMY ANODIZED STEEL")), "seller": t.seller.where("s_suppkey % 2 = 0")}
+    con = duck(odd)
+    con.execute("CREATE OR REPLACE VIEW product AS SELECT * REPLACE ('ECONOMY ANODIZED STEEL' AS p_type) FROM '" + odd + "/product.parquet'")
+    con.execute("CREATE OR REPLACE VIEW seller AS SELECT * FROM '" + odd + "/seller.parquet' WHERE s_suppkey % 2 = 0")
+    got = reports.market_share(spark, Tables(spark, odd, frames=frames)).collect()
+    assert any(row.mkt_share for row in got)
+    assert_same_rows(got, con.sql(reports.MARKET_SHARE_SQL).fetchall())
+    assert_same_rows(got, reports.market_share(spark, Tables(spark, odd, frames=frames | {
+        "order_line": t.order_line.join(frames["seller"], F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")})).collect())
