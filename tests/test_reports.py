@@ -165,13 +165,18 @@ def test_returned_items_and_promotion_windows_exclude_start_include_end(spark):
 
 def test_market_share_leaves_out_lines_without_a_seller(spark, odd):
     t = Tables(spark, odd)
-    # Every product has the wanted type and half of the sellers are missing, so the report has many lines with and without one.
-    frames = {"product": t.product.withColumn("p_type", F.lit("ECONOMY ANODIZED STEEL")), "seller": t.seller.where("s_suppkey % 2 = 0")}
+    brazil = t.trade_nation.where("n_name = 'BRAZIL'").first().n_nationkey
+    # Every product has the wanted type, half of the sellers are missing, and half of the others are at home.
+    frames = {"product": t.product.withColumn("p_type", F.lit("ECONOMY ANODIZED STEEL")),
+              "seller": t.seller.where("s_suppkey % 2 = 0").withColumn(
+                  "s_nationkey", F.when(F.col("s_suppkey") % 4 == 0, brazil).otherwise(F.col("s_nationkey")).cast("bigint"))}
     con = duck(odd)
-    con.execute("CREATE OR REPLACE VIEW product AS SELECT * REPLACE ('ECONOMY ANODIZED STEEL' AS p_type) FROM '" + odd + "/product.parquet'")
-    con.execute("CREATE OR REPLACE VIEW seller AS SELECT * FROM '" + odd + "/seller.parquet' WHERE s_suppkey % 2 = 0")
+    con.execute(f"CREATE OR REPLACE VIEW product AS SELECT * REPLACE ('ECONOMY ANODIZED STEEL' AS p_type) FROM '{odd}/product.parquet'")
+    con.execute(f"CREATE OR REPLACE VIEW seller AS SELECT * REPLACE (CASE WHEN s_suppkey % 4 = 0 THEN {brazil} ELSE s_nationkey END AS s_nationkey) "
+                f"FROM '{odd}/seller.parquet' WHERE s_suppkey % 2 = 0")
     got = reports.market_share(spark, Tables(spark, odd, frames=frames)).collect()
     assert any(row.mkt_share for row in got)
     assert_same_rows(got, con.sql(reports.MARKET_SHARE_SQL).fetchall())
-    assert_same_rows(got, reports.market_share(spark, Tables(spark, odd, frames=frames | {
-        "order_line": t.order_line.join(frames["seller"], F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")})).collect())
+    known = t.order_line.join(frames["seller"], F.col("l_suppkey") == F.col("s_suppkey"), "left_semi")
+    assert known.count() < t.order_line.count()
+    assert_same_rows(got, reports.market_share(spark, Tables(spark, odd, frames=frames | {"order_line": known})).collect())
