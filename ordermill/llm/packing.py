@@ -27,12 +27,14 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from ordermill.session import stored
@@ -42,7 +44,9 @@ GROUPS = 200
 # Pieces of at most this share of a sequence are small.
 SMALL_SHARE = 8
 _MARKS = string.punctuation.encode()
-END_OF_DOCUMENT = np.array([0], "<u4").tobytes()
+# Ids are stored and moved as little-endian 16-bit integers, which hold vocabularies of up to 65,536 entries.
+ID_BYTES = 2
+END_OF_DOCUMENT = bytes(ID_BYTES)
 # Distinct words a task remembers before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 500_000
 
@@ -57,38 +61,43 @@ def _byte_letters() -> dict[int, int]:
 
 
 class _WordTokens(dict):
-    """word -> its ids as little-endian 32-bit integers.
+    """word -> its ids as little-endian 16-bit integers.
 
     The tokenizer drops white space and never joins across it, so a text's ids
     are those of its words in a row. It lower-cases, so words come with A-Z
     lowered. New words are frequent in large corpora: punctuation after
     a letter or digit is a piece of its own, and words of plain lower-case letters go
-    to the vocabulary directly, which normalising would not change.
+    to the vocabulary directly, which normalising would not change. A text that
+    spells out a special token, in whatever case, goes to the tokenizer as it is.
     """
 
     def __init__(self, path: str) -> None:
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         text, body = word.decode(), word.rstrip(_MARKS)
-        if body and body != word and text[len(body) - len(word) - 1].isalnum():
+        # Once normalised, some letters end in a mark.
+        if body and body != word and unicodedata.normalize("NFC", text[len(body) - len(word) - 1]).lower()[-1].isalnum():
             value = self[body] + self[word[len(body):]]
         else:
             if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
                 ids = [token.id for token in self.model.tokenize(word.decode("latin-1").translate(self.letters))]
             else:
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            value = struct.pack(f"<{len(ids)}I", *ids)
+            value = struct.pack(f"<{len(ids)}H", *ids)
         self[word] = value
         return value
 
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))
+        lowered = (text or "").encode().lower()
+        if any(token in lowered for token in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+        return b"".join(map(self.__getitem__, lowered.split()))
 
 
 @cache
@@ -100,18 +109,18 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     """Token pieces of at most ``capacity``: only longer documents are cut.
 
     ``part`` and ``nth`` number the pieces of each length within their task.
-    ``ids`` holds the tokens as little-endian 32-bit integers.
+    ``ids`` holds the tokens as little-endian 16-bit integers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen, part, step = _tokens(tokenizer), Counter(), TaskContext.get().partitionId(), 4 * capacity
+        words, seen, part, step = _tokens(tokenizer), Counter(), TaskContext.get().partitionId(), ID_BYTES * capacity
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = words.of(text.as_py()) + END_OF_DOCUMENT
                 for piece, at in enumerate(range(0, len(ids), step)):
                     own = ids[at:at + step]
-                    length = len(own) // 4
-                    rows.append((doc_id, piece, at // 4, length, part, seen[length], own))
+                    length = len(own) // ID_BYTES
+                    rows.append((doc_id, piece, at // ID_BYTES, length, part, seen[length], own))
                     seen[length] += 1
             yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows) if rows else [[]] * 7)), schema)
 
@@ -228,7 +237,8 @@ def _places(plan: list[tuple[Sequence, int]]) -> np.ndarray:
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset``. ``pieces`` is read twice, so it should come from stored files."""
-    numbers = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
+    # Stored, so that Spark knows how few they are and need not shuffle the tokens to meet them.
+    numbers = stored(pieces.groupBy("part", "length").agg(F.count("*").alias("n")), "piece_counts")
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     # One row for each length, of which there are at most `capacity`.
     counts = {row.length: row.n for row in numbers.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -242,7 +252,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(row[:, 3] + sequence), pa.array(row[:, 4] + place * length)],
                                           names=["sequence_id", "offset"])
 
-    ranked = (pieces.join(numbers.select("part", "length", before.alias("before")), ["part", "length"])
+    earlier = stored(numbers.select("part", "length", before.alias("before")), "earlier_pieces")
+    ranked = (pieces.join(earlier, ["part", "length"])
               .withColumn("place", locate("length", F.col("before") + F.col("nth"))))
     return ranked.select(*[c for c in pieces.columns if c not in ("part", "nth")], "place.sequence_id", "place.offset")
 
@@ -260,7 +271,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Every document's pieces with their places and the ``ids`` that the stored sequences hold there."""
     def with_ids(piece: Column) -> Column:
-        start, length = (piece[name].cast("int") * 4 for name in ("offset", "length"))
+        start, length = (piece[name].cast("int") * ID_BYTES for name in ("offset", "length"))
         return piece.withField("ids", F.substr("ids", start + 1, length))
 
     sequences = stored(packed_sequences(docs, tokenizer), "sequences")
@@ -268,7 +279,13 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
         "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
 
+@F.arrow_udf(T.LongType())
+def _checksum(ids: pa.Array) -> pa.Array:
+    """CRC-32 of the ids as little-endian 32-bit integers."""
+    return pa.array([crc32(np.frombuffer(own, "<u2").astype("<u4").tobytes()) for own in ids.to_pylist()], pa.int64())
+
+
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents, packed into as few sequences of 2048 tokens as the plan finds, with checksums of their tokens."""
     return packed_documents(spark.read.parquet(f"{root}/documents.parquet")).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", _checksum("ids").alias("ids_crc32"), "sequence_id", "offset")

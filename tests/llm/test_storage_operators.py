@@ -1,6 +1,7 @@
 """Archives, shards, sequences and URL verdicts, and the pipeline over all stages."""
 
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -66,7 +67,6 @@ def test_many_parts_keep_slots_in_key_order(spark):
 
 def test_pieces_are_the_tokens_of_whole_texts(spark, small):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     expected = []
     for doc_id, text, *_ in document_rows():
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -78,9 +78,18 @@ def test_pieces_are_the_tokens_of_whole_texts(spark, small):
     _assert_packed(got)
 
 
+def test_words_get_the_ids_of_the_plain_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, words, dice = Tokenizer.from_file(path), packing._WordTokens(path), random.Random(5)
+    signs = ["a", "B", " ", "\n", "'s", "'", "é", "É", "İ", "İ.", "½", "!", ".", "<|endoftext|>", "<|EndOfText|>", "中", "\x85", "1", "ß", "ﬁ", "\u0307", "ſ"]
+    texts = ["".join(dice.choices(signs, k=8)) for _ in range(20_000)]
+    texts += ["".join(chr(dice.randrange(33, 0x3000)) for _ in range(4)) + dice.choice(".!?,") for _ in range(20_000)]
+    for text in texts:
+        assert np.frombuffer(words.of(text), "<u2").tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_sequences_hold_the_tokens_of_their_pieces(spark, small):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     texts = {row[0]: row[1] for row in document_rows() if row[0] is not None}
     docs = spark.read.parquet(f"{small}/documents.parquet").where("doc_id is not null")
     for row in packing.packed_sequences(docs).collect():
@@ -89,9 +98,9 @@ def test_sequences_hold_the_tokens_of_their_pieces(spark, small):
             assert piece.offset == len(expected)
             ids = [*tokenizer.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids, 0]
             expected += ids[piece.start:piece.start + piece.length]
-        assert np.frombuffer(row.ids, "<u4").tolist() == expected
+        assert np.frombuffer(row.ids, "<u2").tolist() == expected
     last = corpus_pipeline.pack_sequences(spark, docs, small).collect()
-    assert last and all(len(row.ids) == 4 * row.length for row in last)
+    assert last and all(len(row.ids) == 2 * row.length for row in last)
 
 
 def _assert_packed(rows) -> None:
