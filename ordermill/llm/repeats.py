@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     .agg(F.min("doc_id").alias("first_id"), F.count("doc_id").alias("copies")), "distinct_texts")
 
     docs = docs.where("doc_id is not null")
-    seeds = _for_each_chunk(docs, "seed long, doc_id long", _seeds)
+    seeds = stored(_for_each_chunk(docs, "seed long, doc_id long", _seeds), "seeds")
     shared = stored(seeds.groupBy("seed").agg(F.count("*").alias("holders")).where("holders > 1"), "shared_seeds")
     # A seed held by more documents than there are copies of this text is in another text too.
     near = stored(seeds.join(shared, "seed").join(firsts, F.col("doc_id") == F.col("first_id"))
