@@ -261,7 +261,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``sequence_id``, all its tokens as ``ids``, and its ``pieces`` in order; the tokenizer file is by default in $TOKENIZER_DIR."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    placed = pack(stored(tokenized_pieces(docs, tokenizer), "token_pieces"))
+    placed = pack(stored(tokenized_pieces(docs, tokenizer), "token_pieces", compression="zstd"))
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
     return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
         "sequence_id", F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"])).alias("ids"),
@@ -274,7 +274,7 @@ def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
         start, length = (piece[name].cast("int") * ID_BYTES for name in ("offset", "length"))
         return piece.withField("ids", F.substr("ids", start + 1, length))
 
-    sequences = stored(packed_sequences(docs, tokenizer), "sequences")
+    sequences = stored(packed_sequences(docs, tokenizer), "sequences", compression="zstd")
     return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids))).select(
         "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
