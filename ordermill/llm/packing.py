@@ -123,6 +123,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
                     rows.append((doc_id, piece, at // ID_BYTES, length, part, seen[length], own))
                     seen[length] += 1
             yield pa.RecordBatch.from_pydict(dict(zip(schema.names, zip(*rows) if rows else [[]] * 7)), schema)
+        # The worker lives on for other tasks, which may need the memory.
+        words.clear()
 
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("part", pa.int32()), ("nth", pa.int64()), ("ids", pa.binary())])
