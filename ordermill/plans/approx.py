@@ -43,7 +43,7 @@ def heavy_hitter_parts(spark: SparkSession, source, share: float = 0.01) -> Data
     return counts.where(F.col("lines") >= total * F.lit(share))
 
 
-def part_month_distincts(spark: SparkSession, source, lg_config_k: int = 12) -> DataFrame:
+def part_month_distincts(spark: SparkSession, source, lg_config_k: int = 14) -> DataFrame:
     """The part-month mart's distinct counts estimated with HyperLogLog sketches; ``order_count`` exact.
 
     The sketches (Apache DataSketches HLL, relative error about
