@@ -47,7 +47,7 @@ def part_month_distincts(spark: SparkSession, source, lg_config_k: int = 14) ->
     """The part-month mart's distinct counts estimated with HyperLogLog sketches; ``order_count`` exact.
 
     The sketches (Apache DataSketches HLL, relative error about
-    ``1.04 / sqrt(2 ** lg_config_k)``, 1.6% by default) start as short lists and
+    ``1.04 / sqrt(2 ** lg_config_k)``, 0.8% by default) start as short lists and
     grow only with a group's cardinality, so the many small part-month groups
     stay cheap and are counted almost exactly, while large groups never hold
     more than ``2 ** lg_config_k`` registers per task.
