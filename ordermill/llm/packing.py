@@ -50,6 +50,9 @@ END_OF_DOCUMENT = bytes(ID_BYTES)
 # Distinct words a task remembers before it starts afresh; bounds its memory.
 REMEMBERED_WORDS = 500_000
 
+# Texts whose tokens leave a task together. Spark hands over up to 10,000 texts at once, whose tokens would fill its memory.
+TEXTS_AT_ONCE = 256
+
 Sequence = tuple[tuple[int, int], ...]  # (length, number of pieces of that length)
 
 
@@ -113,7 +116,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, seen, part, step = _tokens(tokenizer), Counter(), TaskContext.get().partitionId(), ID_BYTES * capacity
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = words.of(text.as_py()) + END_OF_DOCUMENT
