@@ -194,7 +194,9 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, limit: int = MAX_EXAMP
     chosen = (labels.where("doc_id is not null and quality is not null").select("doc_id", (1 - F.col("quality")).alias("bad"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     # The chosen labels are bounded by the limit, so they may be sent to every task.
-    found = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "bad", text_statistics(F.col("text")).alias("statistics"))
+    # Stored, or else Spark checks the limits before the join, for every document.
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled_texts")
+    found = texts.select("doc_id", "bad", text_statistics(F.col("text")).alias("statistics"))
     return stored(found.where(~fails_limits(F.col("statistics"))).select(
         "bad", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grows"),
         *(value.alias(name) for name, value in features(F.col("statistics")).items())), "quality_examples")
