@@ -49,7 +49,8 @@ def site_rule(verdict: str, text: str) -> UrlRule:
 def pattern_rule(text: str) -> UrlRule:
     """A blocking rule on any part of host and path."""
     inner = re.findall(f"(?<=[^A-Za-z0-9*]){TOKEN}(?=[^A-Za-z0-9*])", text)
-    return UrlRule(text, "block", ".*" + ".*".join(map(re.escape, text.split("*"))), tuple(inner), site=False)
+    # (?s): addresses may hold line breaks, which "*" stands for as well.
+    return UrlRule(text, "block", "(?s).*" + ".*".join(map(re.escape, text.split("*"))), tuple(inner), site=False)
 
 
 DEFAULT_RULES = (
