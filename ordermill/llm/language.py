@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 1024
-# Training texts: the labelled documents with the smallest hashed ids, at most this many.
-MAX_TRAINING_DOCUMENTS = 12_000
+# Documents that each language is learned from, at most.
+MAX_TRAINING_DOCUMENTS = 4_000
 
 # Letters share 64 symbols: 0 is any gap between words, a-z have their own, others are dealt over the rest.
 _SYMBOLS = 64
@@ -150,11 +150,16 @@ def held_out(doc_id: str | Column) -> Column:
 
 
 def train_on_documents(docs: DataFrame, limit: int = MAX_TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Prototypes from at most ``limit`` labelled documents outside the held-out quarter."""
-    chosen = (docs.where(F.col("lang").isNotNull() & ~held_out("doc_id")).select("doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
-    # The chosen ids are bounded by the limit, so they may be sent to every task.
-    return train(docs.where(~held_out("doc_id")).join(F.broadcast(chosen.distinct()), "doc_id", "left_semi"))
+    """Prototypes from at most ``limit`` labelled documents of each language outside the held-out quarter.
+
+    Documents are dealt into ``limit`` lots by hashed id, and each language takes one from each
+    lot. So rare languages are learned as well, and frequent ones need no sorting.
+    """
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(limit))
+    chosen = (docs.where(F.col("lang").isNotNull() & ~held_out("doc_id"))
+              .groupBy("lang", lot.alias("lot")).agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
+    # At most `limit` ids for each language, of which the driver holds a prototype as well.
+    return train(docs.where(~held_out("doc_id")).join(F.broadcast(chosen), "doc_id", "left_semi"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -135,6 +135,14 @@ def test_rules_find_what_makes_documents_bad(spark):
     assert {(c.feature, c.at_least) for c in rules[0]} == {("x", True), ("y", False)}
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages: one has a thousand times the documents of the other."""
+    common = [(i, f"la lora mila {'rola ' * (i % 5)}", "aa") for i in range(4000)]
+    rare = [(10_000 + i, f"zwik tchu vzek {'kvutz ' * (i % 5)}", "zz") for i in range(4)]
+    docs = spark.createDataFrame(common + rare, "doc_id long, text string, lang string")
+    assert set(language.train_on_documents(docs, limit=20)) == {"aa", "zz"}
+
+
 def test_languages_of_held_out_documents(spark, sf, small):
     docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
     found = language.document_languages(spark, sf).where("held_out").join(docs, "doc_id").where("lang is not null")
