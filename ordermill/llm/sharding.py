@@ -12,6 +12,8 @@ last pass say how many rows lie before each part, so a row's slot in its shard
 needs no task that sees the whole shard.
 
 Rows with a null key come first. Rows equal in both columns stay together.
+Columns of the input may have any name, but those called ``shard`` or ``slot``
+give way to the new ones.
 """
 
 from __future__ import annotations
@@ -113,10 +115,15 @@ def shard_by_size(rows: DataFrame, key: str, tie: str, size: str, shards: int, t
     def first_slot(parts: pa.Array) -> pa.Array:
         return pa.array(np.array(first_slots, np.int64)[parts.to_numpy(zero_copy_only=False)])
 
-    placed = rows.withColumn("part", _part_of(*at[:2], [cut.position for cut in cuts]))
-    in_part = F.row_number().over(Window.partitionBy("part").orderBy(*at[:2]))
-    return (placed.withColumn("slot", first_slot("part") + in_part - 1)
-            .withColumn("shard", F.floor(F.col("part") / per_shard).cast("int")).drop("part"))
+    # The input's columns travel as one, so that none can clash with those needed here.
+    placed = rows.select(F.struct("*").alias("row"), at[0].alias("key"), at[1].alias("tie"),
+                         _part_of(*at[:2], [cut.position for cut in cuts]).alias("part"))
+    # Every part has a task of its own.
+    in_part = F.row_number().over(Window.partitionBy("part").orderBy("key", "tie"))
+    numbered = placed.repartitionById(shards * per_shard, "part").select("row", "part", in_part.alias("nth"))
+    kept = [F.col("row").getField(name).alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
+    return numbered.select(*kept, (first_slot("part") + F.col("nth") - 1).alias("slot"),
+                           F.floor(F.col("part") / per_shard).cast("int").alias("shard"))
 
 
 def stored_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
@@ -124,9 +131,10 @@ def stored_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     # A row's place in its file is the same in every read, however the files are split.
     row = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     size = (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long")
-    rows = docs.select("*", row.alias("_row"), size.alias("_size"))
-    probed = stored(rows.select("doc_id", "_row", "_size"), "document_sizes")
-    placed = shard_by_size(rows, "doc_id", "_row", "_size", shards, probed=probed).drop("_row", "_size")
+    rows = docs.select(F.struct("*").alias("document"), "doc_id", row.alias("row"), size.alias("size"))
+    probed = stored(rows.select("doc_id", "row", "size"), "document_sizes")
+    kept = [F.col("document").getField(name).alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    placed = shard_by_size(rows, "doc_id", "row", "size", shards, probed=probed).select(*kept, "slot", "shard")
     path = f"{run_dir(docs.sparkSession, 'shards')}/documents"
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

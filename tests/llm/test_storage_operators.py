@@ -59,6 +59,16 @@ def test_shards_store_whole_documents(spark, small):
     assert all(os.path.basename(os.path.dirname(row.path)) == f"shard={row.shard}" for row in paths)
 
 
+def test_shards_take_any_column_name(spark, tmp):
+    spark.range(40).selectExpr("id as doc_id", "repeat('x', int(id)) as text", "id as _size", "id as _row", "id as row", "id as part",
+                               "id as key", "id as document", "id as Shard", "-1L as slot").write.parquet(f"{tmp}/named")
+    held = sharding.stored_shards(spark.read.parquet(f"{tmp}/named"), 3)
+    assert held.columns == ["doc_id", "text", "_size", "_row", "row", "part", "key", "document", "slot", "shard"]
+    rows = held.collect()
+    assert all(r.doc_id == r._size == r._row == r.row == r.part == r.key == r.document == len(r.text) for r in rows)
+    assert len(rows) == 40 and {r.shard for r in rows} == {0, 1, 2} and min(r.slot for r in rows) == 0
+
+
 def test_many_parts_keep_slots_in_key_order(spark):
     rows = spark.range(1000).selectExpr("id % 7 as key", "id as tie", "10L as size")
     got = sharding.shard_by_size(rows, "key", "tie", "size", 3, part_bytes=500).orderBy("shard", "slot").collect()
@@ -145,7 +155,26 @@ def test_url_rules_match_a_scan_of_all_rules(spark, small, sf):
                 if (host == own or host.endswith(f".{own}")) and path.startswith(slash + start):
                     fits.append((len(rule.text), rule.text, rule.verdict))
             assert (row.host, row.path, row.rule) == (host, path, max(fits)[1] if fits else None)
-            assert row.verdict == (max(fits)[2] if fits else "block" if row.pattern else "allow")
+            blocking = [rule.text for rule in url_filter.DEFAULT_RULES if not rule.site and _in_order(rule.text.split("*"), host + path)]
+            assert row.pattern == min(blocking, default=None)
+            assert row.verdict == (max(fits)[2] if fits else "block" if blocking else "allow")
+
+
+def _in_order(literals: list[str], address: str) -> bool:
+    """Whether the address holds all literals one after another."""
+    at = 0
+    for literal in literals:
+        if (found := address.find(literal, at)) < 0:
+            return False
+        at = found + len(literal)
+    return True
+
+
+def test_url_patterns_cross_line_breaks(spark):
+    pages = spark.createDataFrame([("http://a.net/x\ny/cgi-bin/z",), ("http://a.net/affiliate/1\n2/click/",), ("http://a.net/x\ny",)], "url string")
+    index = url_filter.index_rules(url_filter.DEFAULT_RULES, {})
+    judged = pages.select(url_filter.judge(F.col("url"), index).alias("judged")).collect()
+    assert [row.judged.pattern for row in judged] == ["/cgi-bin/", "/affiliate/*/click/", None]
 
 
 @pytest.mark.parametrize("query", [warc.archived_pages, sharding.document_shards, packing.document_sequences, url_filter.page_verdicts,
