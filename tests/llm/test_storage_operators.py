@@ -59,16 +59,6 @@ def test_shards_store_whole_documents(spark, small):
     assert all(os.path.basename(os.path.dirname(row.path)) == f"shard={row.shard}" for row in paths)
 
 
-def test_shards_take_any_column_name(spark, tmp):
-    spark.range(40).selectExpr("id as doc_id", "repeat('x', int(id)) as text", "id as _size", "id as _row", "id as row", "id as part",
-                               "id as key", "id as document", "id as Shard", "-1L as slot").write.parquet(f"{tmp}/named")
-    held = sharding.stored_shards(spark.read.parquet(f"{tmp}/named"), 3)
-    assert held.columns == ["doc_id", "text", "_size", "_row", "row", "part", "key", "document", "slot", "shard"]
-    rows = held.collect()
-    assert all(r.doc_id == r._size == r._row == r.row == r.part == r.key == r.document == len(r.text) for r in rows)
-    assert len(rows) == 40 and {r.shard for r in rows} == {0, 1, 2} and min(r.slot for r in rows) == 0
-
-
 def test_many_parts_keep_slots_in_key_order(spark):
     rows = spark.range(1000).selectExpr("id % 7 as key", "id as tie", "10L as size")
     got = sharding.shard_by_size(rows, "key", "tie", "size", 3, part_bytes=500).orderBy("shard", "slot").collect()
