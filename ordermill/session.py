@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry. They are advice for whoever
-# builds the session; library functions never change a running session.
+# builds the session; library functions leave them as they are in a running session.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -87,3 +89,19 @@ def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     path = f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
     df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 500) -> Iterator[None]:
+    """Python workers get at most ``rows`` rows at a time from jobs that start inside this block.
+
+    Whole texts are large: by default up to 64 MB of them are held at once, by both
+    Spark and the worker. The session has its own setting back afterwards.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows if int(before) <= 0 else min(rows, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
