@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from ordermill.llm.graph import connected_components
 from ordermill.llm.words import WordHashes, mix, sequence_hashes
-from ordermill.session import stored
+from ordermill.session import small_batches, stored
 
 # At a similarity of 0.8 a pair misses every band with a chance of one in two million.
 BANDS, BAND_ROWS = 48, 6
@@ -262,30 +262,32 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     that is kept. Null and empty texts are linked with nothing and kept.
     Texts that share a ``doc_id`` are linked through it.
     """
-    built = stored(sketches(docs, width), "sketches")
-    same_set = ["set_low", "set_high", "n_shingles"]
-    classes = stored(built.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("set_id")), "shingle_sets")
-    members = built.drop("registers").join(classes, same_set, "left")
-    sets = stored(built.join(classes, same_set).where("doc_id = set_id").select("set_id", "n_shingles", "registers")
-                  .dropDuplicates(["set_id", "n_shingles"]), "set_registers")
-
-    bands = sets.select("set_id", F.explode(band_keys("registers")).alias("band"))
-    groups = stored(bands.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
-                    .where("a != last").drop("last"), "band_groups")
-    meetings = stored(bands.join(groups, "band").where("set_id != a").select("band", "a", F.col("set_id").alias("b")), "meetings")
-    met = stored(_estimated(meetings.select("a", "b").distinct(), sets, percent / 100), "met_pairs")
-    # Pairs that are only similar matter around documents that settled others.
-    near = met.where("not likely").join(met.where("settled").select("a").distinct(), "a", "left_semi")
-    pairs = stored(met.where("likely").union(near).select("a", "b", "likely")
-                   .union(_met_again(meetings, met, sets, percent / 100)).distinct(), "likely_pairs")
-    clusters = stored(connected_components(pairs), "clusters")
-
-    texts = stored(docs.select(F.col("doc_id").cast("long").alias("set_id"), "text")
-                   .join(clusters.select(F.col("node").alias("set_id")), "set_id"), "met_texts")
-    links = stored(_confirmed(pairs.where("likely"), texts, width, percent), "near_links")
-    parts = stored(connected_components(links), "near_parts")
-    more = _links_between_parts(clusters, parts, texts, width, percent)
-    components = stored(connected_components(links.union(more)), "near_components")
+    with small_batches(docs.sparkSession):
+        built = stored(sketches(docs, width), "sketches")
+        same_set = ["set_low", "set_high", "n_shingles"]
+        classes = stored(built.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("set_id")), "shingle_sets")
+        members = built.drop("registers").join(classes, same_set, "left")
+        sets = stored(built.join(classes, same_set).where("doc_id = set_id").select("set_id", "n_shingles", "registers")
+                      .dropDuplicates(["set_id", "n_shingles"]), "set_registers")
+
+        bands = sets.select("set_id", F.explode(band_keys("registers")).alias("band"))
+        groups = stored(bands.groupBy("band").agg(F.min("set_id").alias("a"), F.max("set_id").alias("last"))
+                        .where("a != last").drop("last"), "band_groups")
+        meetings = stored(bands.join(groups, "band").where("set_id != a")
+                          .select("band", "a", F.col("set_id").alias("b")), "meetings")
+        met = stored(_estimated(meetings.select("a", "b").distinct(), sets, percent / 100), "met_pairs")
+        # Pairs that are only similar matter around documents that settled others.
+        near = met.where("not likely").join(met.where("settled").select("a").distinct(), "a", "left_semi")
+        pairs = stored(met.where("likely").union(near).select("a", "b", "likely")
+                       .union(_met_again(meetings, met, sets, percent / 100)).distinct(), "likely_pairs")
+        clusters = stored(connected_components(pairs), "clusters")
+
+        texts = stored(docs.select(F.col("doc_id").cast("long").alias("set_id"), "text")
+                       .join(clusters.select(F.col("node").alias("set_id")), "set_id"), "met_texts")
+        links = stored(_confirmed(pairs.where("likely"), texts, width, percent), "near_links")
+        parts = stored(connected_components(links), "near_parts")
+        more = _links_between_parts(clusters, parts, texts, width, percent)
+        components = stored(connected_components(links.union(more)), "near_components")
     component = F.coalesce("component", "set_id", "doc_id")
     return members.join(components, members["set_id"] == components["node"], "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from ordermill.session import stored
+from ordermill.session import small_batches, stored
 
 CAPACITY = 2048
 GROUPS = 200
@@ -266,7 +266,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``sequence_id``, all its tokens as ``ids``, and its ``pieces`` in order; the tokenizer file is by default in $TOKENIZER_DIR."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    placed = pack(stored(tokenized_pieces(docs, tokenizer), "token_pieces", compression="zstd"))
+    with small_batches(docs.sparkSession):
+        cut = stored(tokenized_pieces(docs, tokenizer), "token_pieces", compression="zstd")
+    placed = pack(cut)
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "start", "length", "ids")))
     return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
         "sequence_id", F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"])).alias("ids"),
