@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import decontamination, language, near_duplicates, packing, secrets
-from ordermill.session import stored
+from ordermill.session import small_batches, stored
+
+
+def _written(docs: DataFrame, label: str) -> DataFrame:
+    """The stored rows of a stage, whose texts pass through Python workers in small batches."""
+    with small_batches(docs.sparkSession):
+        return stored(docs, label)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -21,20 +27,21 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, root: str) -
     """
     prototypes = language.train_on_documents(docs)
     if not prototypes:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.identify(F.col("text"), prototypes)["lang"] != language.UNKNOWN)
+        return _written(docs.where(F.col("text").rlike(r"\p{L}")), "identified")
+    return _written(docs.where(language.identify(F.col("text"), prototypes)["lang"] != language.UNKNOWN), "identified")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Near-duplicates over five words go, except for the document with the smallest id of each group."""
     found = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    return docs.join(stored(found.where(~F.col("kept")).select("doc_id"), "near_duplicates"), "doc_id", "left_anti").select(docs.columns)
+    copies = stored(found.where(~F.col("kept")).select("doc_id"), "near_duplicates")
+    return _written(docs.join(copies, "doc_id", "left_anti").select(docs.columns), "deduplicated")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that consist of benchmark passages to a twentieth or more go."""
     passages = decontamination.find_passages(F.col("text"), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.where(~decontamination.is_contaminated(passages))
+    return _written(docs.where(~decontamination.is_contaminated(passages)), "decontaminated")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,7 +52,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     changed = docs.withColumn(redacted, secrets.redact_secrets(F.col("text")))
     n_chars = F.when(F.col(redacted) != F.col("text"), F.length(redacted)).otherwise(F.col("n_chars"))
     values = {"text": F.col(redacted), "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}
-    return changed.select(*(values.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns))
+    return _written(changed.select(*(values.get(name, F.col(f"`{name}`")).alias(name) for name in docs.columns)), "redacted")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -63,8 +70,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages in order over the documents under ``root``; each starts from the stored rows of the one before."""
+    """All stages in order over the documents under ``root``; each stores its rows, and the next one reads them."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "_"))
+    for _, stage in STAGES:
+        docs = stage(spark, docs, root)
     return docs

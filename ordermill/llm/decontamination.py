@@ -27,9 +27,11 @@ from ordermill.llm.fm_index import FmIndex
 
 WINDOW = 13
 # Symbols in one index: bounds a task's memory (about 200 bytes each while it is built).
-SHARD_SYMBOLS = 1 << 20
+SHARD_SYMBOLS = 1 << 18
 # Benchmark text sent to the tasks at once; larger benchmarks are searched for in blocks of this size.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+# Windows looked up together; bounds the memory of a search.
+WINDOWS_AT_ONCE = 1 << 16
 
 _OTHER = bytes(b if b >= 0x80 or chr(b) in "0123456789abcdefghijklmnopqrstuvwxyz" else 0x20 for b in range(256))
 _HIT = pa.struct([("n_words", pa.int64()), ("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32())),
@@ -41,29 +43,49 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().translate(_OTHER).split()
 
 
+@dataclass
+class Windows:
+    """The distinct windows of one length: where each starts in the items' symbols, and the items that hold it."""
+
+    length: int
+    starts: np.ndarray
+    # Window w belongs to owners[bounds[w]:bounds[w + 1]].
+    bounds: np.ndarray
+    owners: np.ndarray
+
+
 @dataclass
 class Phrases:
-    """The windows of a block of items: equal-length matrices of symbols, and the items behind each window."""
+    """A block of items as symbols in a row, and their windows. Windows are places in that row, so they take little room."""
 
     symbols: dict[bytes, int]
-    windows: list[tuple[np.ndarray, list[list[str]]]]
+    names: list[str]
+    text: np.ndarray
+    windows: list[Windows]
 
     @classmethod
     def of(cls, items: list[tuple[str, str]], width: int) -> "Phrases":
-        symbols, found = {}, {}
-        for item, text in items:
-            ids = [symbols.setdefault(word, len(symbols) + 1) for word in plain_words(text)]
-            for at in range(max(1, len(ids) - width + 1)) if ids else ():
-                found.setdefault(tuple(ids[at:at + width]), {})[item] = None
-        by_length: dict[int, list[tuple[int, ...]]] = {}
-        for window in found:
-            by_length.setdefault(len(window), []).append(window)
-        return cls(symbols, [(np.array(windows, np.int64), [list(found[w]) for w in windows])
-                             for _, windows in sorted(by_length.items())])
+        symbols: dict[bytes, int] = {}
+        ids = [[symbols.setdefault(word, len(symbols) + 1) for word in plain_words(text)] for _, text in items]
+        text = np.array([symbol for own in ids for symbol in own], np.int32)
+        sizes = np.array([len(own) for own in ids], np.int64)
+        begins, lengths, windows = np.cumsum(sizes) - sizes, np.minimum(sizes, width), []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            number = sizes[own] - length + 1
+            owners = np.repeat(own, number)
+            starts = np.arange(number.sum()) + np.repeat(begins[own] - np.cumsum(number) + number, number)
+            _, first, window = np.unique(text[starts[:, None] + np.arange(length)], axis=0,
+                                         return_index=True, return_inverse=True)
+            window = window.ravel()
+            by_window = np.argsort(window, kind="stable")
+            bounds = np.concatenate(([0], np.cumsum(np.bincount(window))))
+            windows.append(Windows(length, starts[first], bounds, owners[by_window].astype(np.int32)))
+        return cls(symbols, [name for name, _ in items], text, windows)
 
     @property
     def shortest(self) -> int:
-        return self.windows[0][0].shape[1]
+        return self.windows[0].length
 
 
 def _stretches(known: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -95,21 +117,24 @@ class _Shard:
         self.n_words.append(len(words))
 
     def results(self) -> list[dict]:
-        found = [{"n_words": n, "starts": [], "ends": [], "items": []} for n in self.n_words]
+        found = [{"n_words": n, "starts": [], "ends": [], "items": set()} for n in self.n_words]
         if self.size > 1:
             index = FmIndex(np.concatenate(self.pieces), self.bits)
             documents, places = np.concatenate(self.documents), np.concatenate(self.places)
-            for windows, items in self.phrases.windows:
-                first, last = index.search(windows)
-                counts = last - first
-                rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                at = index.locate(rows)
-                for document, place, window in zip(documents[at].tolist(), places[at].tolist(),
-                                                   np.repeat(np.arange(len(windows)), counts).tolist()):
-                    hit = found[document]
-                    hit["starts"].append(place)
-                    hit["ends"].append(place + windows.shape[1])
-                    hit["items"] += items[window]
+            for windows in self.phrases.windows:
+                for begin in range(0, len(windows.starts), WINDOWS_AT_ONCE):
+                    starts = windows.starts[begin:begin + WINDOWS_AT_ONCE]
+                    first, last = index.search(self.phrases.text[starts[:, None] + np.arange(windows.length)].astype(np.int64))
+                    counts = last - first
+                    rows = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    at = index.locate(rows)
+                    for document, place, window in zip(documents[at].tolist(), places[at].tolist(),
+                                                       np.repeat(np.arange(begin, begin + len(starts)), counts).tolist()):
+                        hit = found[document]
+                        hit["starts"].append(place)
+                        hit["ends"].append(place + windows.length)
+                        owners = windows.owners[windows.bounds[window]:windows.bounds[window + 1]]
+                        hit["items"].update(self.phrases.names[owner] for owner in owners.tolist())
         return [hit | merged(hit) for hit in found]
 
 
