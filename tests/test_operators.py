@@ -1,6 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import in_groups_of
 from ordermill.operators.dedup import first_by_key
 from ordermill.operators.ranking import rank_desc
 from ordermill.operators.topk import top_k_per_group
@@ -68,3 +69,14 @@ def test_part_counts_once_it_is_in_the_log(spark, tmp):
     assert read_parts(spark, tmp, "id LONG").count() == 3
     add_part(spark.range(0), tmp, replaces=live_parts(spark, tmp))
     assert read_parts(spark, tmp, "id LONG").count() == 0
+
+
+def test_rows_of_found_groups_are_picked_without_a_shuffle(spark, capsys):
+    rows = spark.range(5000).selectExpr("id", "nullif(id % 7, 3) as n")
+    found = rows.where("id in (3, 1700, 4999)")
+    picked = in_groups_of(rows, found, ["id", "n"])
+    assert {3, 1700, 4999} <= {row.id for row in picked.collect()}
+    assert picked.count() < 10
+    assert in_groups_of(rows, found, ["id", "n"], 1).count() == 5000
+    picked.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
