@@ -15,9 +15,12 @@ from ordermill.session import small_batches, stored
 
 
 def _written(docs: DataFrame, label: str) -> DataFrame:
-    """The stored rows of a stage, whose texts pass through Python workers in small batches."""
+    """The stored rows of a stage, whose texts pass through Python workers in small batches.
+
+    Each such copy of the documents stays on disk, so only stages that need one make one.
+    """
     with small_batches(docs.sparkSession):
-        return stored(docs, label)
+        return stored(docs, label, "zstd")
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,13 +38,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
     """Near-duplicates over five words go, except for the document with the smallest id of each group."""
     found = near_duplicates.near_duplicates(docs, width=5, percent=80)
     copies = stored(found.where(~F.col("kept")).select("doc_id"), "near_duplicates")
-    return _written(docs.join(copies, "doc_id", "left_anti").select(docs.columns), "deduplicated")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that consist of benchmark passages to a twentieth or more go."""
     passages = decontamination.find_passages(F.col("text"), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return _written(docs.where(~decontamination.is_contaminated(passages)), "decontaminated")
+    return docs.where(~decontamination.is_contaminated(passages))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -70,7 +73,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """All stages in order over the documents under ``root``; each stores its rows, and the next one reads them."""
+    """All stages in order over the documents under ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in STAGES:
         docs = stage(spark, docs, root)

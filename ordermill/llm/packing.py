@@ -32,7 +32,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -276,14 +276,10 @@ def packed_sequences(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
 
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces with their places and the ``ids`` that the stored sequences hold there."""
-    def with_ids(piece: Column) -> Column:
-        start, length = (piece[name].cast("int") * ID_BYTES for name in ("offset", "length"))
-        return piece.withField("ids", F.substr("ids", start + 1, length))
-
-    sequences = stored(packed_sequences(docs, tokenizer), "sequences", compression="zstd")
-    return sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids))).select(
-        "doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
+    """Every document's pieces with their places and the ``ids`` that the sequences hold there."""
+    start, length = (F.col(name).cast("int") * ID_BYTES for name in ("offset", "length"))
+    return packed_sequences(docs, tokenizer).select("sequence_id", "ids", F.inline("pieces")).select(
+        "doc_id", "piece", "start", "length", F.substr("ids", start + 1, length).alias("ids"), "sequence_id", "offset")
 
 
 @F.arrow_udf(T.LongType())

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ordermill import session
 from ordermill.llm import packing, sharding, url_filter, warc
 from ordermill.llm.fm_index import FmIndex
-from tests.llm.conftest import document_rows
+from tests.llm.conftest import DOCUMENTS, document_rows, invented
 
 
 def test_archives_return_every_page(spark, small):
@@ -191,3 +193,14 @@ def test_pipeline_stages_keep_clean_documents_and_columns(spark, small):
     assert left["secret redaction"] == left["benchmark decontamination"] >= {*range(29, 49)}
     assert "AKIA" not in docs.where("doc_id = 27").first().text
     _assert_packed(corpus_pipeline.run(spark, small).collect())
+
+
+def test_stages_leave_few_copies_of_the_documents(spark, small, tmp, monkeypatch):
+    monkeypatch.setattr(session, "shared_dir", lambda _: f"{tmp}/shared")
+    docs = spark.createDataFrame([(i, invented(1000 + i, 400), None, "s", 1, "x", "y") for i in range(300)], DOCUMENTS)
+    docs.write.parquet(f"{tmp}/documents", compression="zstd")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, small)
+    assert docs.select("doc_id").distinct().count() == 300
+    one_copy, left = (sum(path.stat().st_size for path in Path(tmp, name).rglob("*.parquet")) for name in ("documents", "shared"))
+    assert 0 < left < 7 * one_copy
