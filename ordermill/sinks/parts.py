@@ -6,7 +6,8 @@ replaced parts stay readable for whoever is still reading them.
 
 Small parts are merged by levels: when a level has enough of them, one part of
 the next level takes their place. A row is so written again a few times only,
-however many appends there are. The log comes in segments. Each begins with a
+however many appends there are. Appended rows whose files are large enough are never
+written again. The log comes in segments. Each begins with a
 list of all parts that count, so nobody reads more than the last one.
 
 A table has one writer at a time and any number of readers.
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOG_SCHEMA = "part STRING, level INT, replaces ARRAY<STRING>, listed BOOLEAN"
+LOG_SCHEMA = "part STRING, level INT, replaces ARRAY<STRING>, listed BOOLEAN, small_files INT, bytes BIGINT"
 
 # Writes after which the log begins a new segment.
 SEGMENT_WRITES = 32
 # Parts of one level that a table may have before they are merged.
 MOST_PARTS = 8
+# Data files below this size are small.
+SMALL_FILE = 32 << 20
 
 
 def _segment(spark: SparkSession, path: str, number: int) -> list[Row]:
@@ -53,9 +56,15 @@ def _last_segment(spark: SparkSession, path: str) -> tuple[int, list[Row]]:
     return last, rows
 
 
-def _live(log: Sequence[Row]) -> dict[str, int]:
+def _live(log: Sequence[Row]) -> dict[str, Row]:
     replaced = {part for row in log for part in row.replaces}
-    return {row.part: row.level for row in sorted(log) if row.part not in replaced}
+    return {row.part: row for row in sorted(log) if row.part not in replaced}
+
+
+def file_sizes(spark: SparkSession, path: str, parts: Sequence[str]) -> list[int]:
+    """Bytes of each data file in the given parts. Neither the files nor their rows are read."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load([f"{path}/{part}" for part in parts])
+    return [row.length for row in files.select("length").collect()]
 
 
 def live_parts(spark: SparkSession, path: str) -> list[str]:
@@ -63,15 +72,17 @@ def live_parts(spark: SparkSession, path: str) -> list[str]:
     return list(_live(_last_segment(spark, path)[1]))
 
 
-def add_part(rows: DataFrame, path: str, replaces: Sequence[str] = (), level: int = 0, prefix: str = "") -> dict[str, int]:
-    """Write ``rows`` as a new part that takes the place of the parts in ``replaces``; returns the level of each part that counts now."""
+def add_part(rows: DataFrame, path: str, replaces: Sequence[str] = (), level: int = 0, prefix: str = "") -> dict[str, Row]:
+    """Write ``rows`` as a new part that takes the place of the parts in ``replaces``; returns the log row of each part that counts now."""
     part, spark = f"{prefix}{uuid.uuid4().hex}", rows.sparkSession
     rows.write.parquet(f"{path}/{part}")
+    sizes = file_sizes(spark, path, [part])
     number, log = _last_segment(spark, path)
-    entries = [Row(part=part, level=level, replaces=list(replaces), listed=False)]
+    entries = [Row(part=part, level=level, replaces=list(replaces), listed=False,
+                   small_files=sum(size < SMALL_FILE for size in sizes), bytes=sum(sizes))]
     live = _live([*log, *entries])
     if sum(not row.listed for row in log) >= SEGMENT_WRITES:
-        number, entries = number + 1, [Row(part=name, level=own, replaces=[], listed=True) for name, own in live.items()]
+        number, entries = number + 1, [Row(**row.asDict() | {"replaces": [], "listed": True}) for row in live.values()]
     # Literals in a plan are written faster than rows sent from Python.
     values = [F.struct(*[F.lit(value).alias(name) for name, value in entry.asDict().items()]) for entry in entries]
     (spark.range(1, numPartitions=1).select(F.inline(F.array(*values))).withColumn("replaces", F.col("replaces").cast("array<string>"))
@@ -87,22 +98,36 @@ def read_parts(spark: SparkSession, path: str, schema: StructType | str, parts:
     return spark.read.schema(schema).parquet(*[f"{path}/{part}" for part in parts])
 
 
-def append(rows: DataFrame, path: str, merged: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+def append(rows: DataFrame, path: str, merged: Callable[[DataFrame], DataFrame] | None = None,
            most_parts: int = MOST_PARTS) -> None:
     """Add ``rows`` to the table, then merge levels that are full. ``merged`` may combine rows of merged parts.
 
-    Rows are gathered into files of the advisory size, so a small append is one file.
+    Rows are gathered into files of the advisory size, so a small append is one file. Without ``merged``,
+    only parts with small files are merged, into files that are not small any more if there are enough rows.
     """
     spark, schema = rows.sparkSession, rows.schema
     live = add_part(rows.hint("rebalance"), path)
     while True:
         levels = defaultdict(list)
-        for part, level in live.items():
-            levels[level].append(part)
-        full = next((level for level in sorted(levels) if len(levels[level]) >= most_parts), None)
+        for row in live.values():
+            if merged or row.small_files:
+                levels[row.level].append(row)
+        full = next((level for level in sorted(levels) if len(levels[level]) >= most_parts
+                     or not merged and _many_small_files(levels[level], 2 * most_parts)), None)
         if full is None:
             return
-        live = add_part(merged(read_parts(spark, path, schema, levels[full])).hint("rebalance"), path, levels[full], full + 1)
+        parts = [row.part for row in levels[full]]
+        together = read_parts(spark, path, schema, parts)
+        if merged:
+            together = merged(together).hint("rebalance")
+        else:
+            together = together.repartition(max(1, sum(row.bytes for row in levels[full]) // (SMALL_FILE * 3 // 2)))
+        live = add_part(together, path, parts, full + 1)
+
+
+def _many_small_files(parts: Sequence[Row], most: int) -> bool:
+    """Whether parts of one level have too many small files. A part that was merged before is not merged again on its own."""
+    return (len(parts) > 1 or parts[0].level == 0) and sum(row.small_files for row in parts) >= most
 
 
 def data_files(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

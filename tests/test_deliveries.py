@@ -33,6 +33,30 @@ def test_appends_keep_every_row_in_few_files(spark, tmp, monkeypatch):
     assert len(segments) > 3 and max(len(glob.glob(f"{segment}/*.parquet")) for segment in segments) <= 8
 
 
+def test_large_files_are_not_written_again(spark, tmp, monkeypatch):
+    monkeypatch.setattr(parts, "SMALL_FILE", 40_000)
+    parts.append(spark.range(30_000), tmp)
+    large = parts.live_parts(spark, tmp)
+    for start in range(0, 96_000, 6_000):
+        parts.append(spark.range(start, start + 6_000), tmp, most_parts=4)
+        files = parts.data_files(spark, tmp, "id long").collect()
+        assert sum(file.bytes < 40_000 for file in files) < 8
+    assert set(large) < set(parts.live_parts(spark, tmp))
+    assert parts.read_parts(spark, tmp, "id long").groupBy().sum("id").first()[0] == sum(range(30_000)) + sum(range(96_000))
+
+
+def test_many_small_files_of_one_append_are_merged(spark, tmp, monkeypatch):
+    monkeypatch.setattr(parts, "SMALL_FILE", 40_000)
+    # Appended rows come in many files when the advisory size is far below that of a data file.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    try:
+        parts.append(spark.range(200_000), tmp)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = parts.data_files(spark, tmp, "id long").collect()
+    assert sum(file.rows for file in files) == 200_000 and all(file.bytes >= 40_000 for file in files)
+
+
 def test_an_unlisted_part_does_not_count(spark, tmp):
     parts.append(spark.range(3), tmp)
     spark.range(9).write.parquet(f"{tmp}/left-by-a-stopped-write")
