@@ -113,7 +113,7 @@ def append(rows: DataFrame, path: str, merged: Callable[[DataFrame], DataFrame]
             if merged or row.small_files:
                 levels[row.level].append(row)
         full = next((level for level in sorted(levels) if len(levels[level]) >= most_parts
-                     or not merged and _many_small_files(levels[level], 2 * most_parts)), None)
+                     or not merged and _many_small_files(levels[level], most_parts * 3 // 2)), None)
         if full is None:
             return
         parts = [row.part for row in levels[full]]
