@@ -72,10 +72,11 @@ def live_parts(spark: SparkSession, path: str) -> list[str]:
     return list(_live(_last_segment(spark, path)[1]))
 
 
-def add_part(rows: DataFrame, path: str, replaces: Sequence[str] = (), level: int = 0, prefix: str = "") -> dict[str, Row]:
+def add_part(rows: DataFrame, path: str, replaces: Sequence[str] = (), level: int = 0, prefix: str = "",
+             compression: str | None = None) -> dict[str, Row]:
     """Write ``rows`` as a new part that takes the place of the parts in ``replaces``; returns the log row of each part that counts now."""
     part, spark = f"{prefix}{uuid.uuid4().hex}", rows.sparkSession
-    rows.write.parquet(f"{path}/{part}")
+    rows.write.parquet(f"{path}/{part}", compression=compression)
     sizes = file_sizes(spark, path, [part])
     number, log = _last_segment(spark, path)
     entries = [Row(part=part, level=level, replaces=list(replaces), listed=False,

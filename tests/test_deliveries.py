@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.operators.merge import extremes, merge_into, read_state
+from ordermill.operators.joins import in_groups_of, outside_groups_of
 from ordermill.plans import marts
 from ordermill.plans.snapshot_changes import compare_rows, snapshot_changes
 from ordermill.sinks import parts
@@ -122,3 +123,24 @@ def test_changes_between_published_marts(spark, odd, tmp):
     assert {(row.l_orderkey, row.l_linenumber): (row.change, row.changed_columns) for row in found} == {
         key: ("removed", None) if key[1] == 1 else ("changed", ["l_comment"]) for key in keys if key[1] < 3}
     assert snapshot_changes(spark, tmp, "mart_wide_lineitem", "after", "after", schema, ["l_orderkey", "l_linenumber"]).isEmpty()
+
+
+def test_months_of_a_part_name_meet_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(marts, "FREQUENT_NAMES", 1)
+    names = ["often"] * 40 + ["a", "b", "b", "c", None] * 4
+    lines = spark.createDataFrame(
+        [(i % 5 + 1 if i % 7 else None, name, i % 9, f"c{i % 3}", f"s{i % 4}", i % 11, i, i % 2, i % 3, i, i) for i, name in enumerate(names)],
+        "month int, part_name string, o_orderkey long, customer_name string, supplier_name string, l_quantity int, l_extendedprice int, "
+        "l_discount int, l_tax int, ps_availqty int, ps_supplycost int")
+    by_name = marts._metrics_by_name(lines)
+    # One shuffle for most part names; two for the frequent ones and for lines without a name.
+    assert by_name._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    assert_same_rows(by_name.collect(), marts._with_windows(marts._aggregated(lines)).collect())
+
+
+def test_rows_are_in_the_groups_of_keys_or_outside(spark):
+    rows, found = spark.range(100).selectExpr("nullif(id, 7) AS k"), spark.createDataFrame([(3,), (None,)], "k long")
+    inside, outside = (pick(rows, found, ["k"]) for pick in (in_groups_of, outside_groups_of))
+    assert {row.k for row in inside.collect()} == {3, None}
+    assert sorted(row.k for row in outside.collect()) == [k for k in range(100) if k not in (3, 7)]
+    assert outside_groups_of(rows, found.where("false"), ["k"]).count() == 100
